@@ -114,3 +114,152 @@ def subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uncategorized_todo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_build(spark, tables_dir).uncategorized_todo
+
+
+# --- period analytics ---------------------------------------------------------------------
+
+from spendloom.plans import analytics as an  # noqa: E402
+from spendloom.plans import quality as dq  # noqa: E402
+from spendloom.plans import rules as rl  # noqa: E402
+from spendloom.tables import read_table  # noqa: E402
+
+
+def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.period_bounds(ledger_build(spark, tables_dir).fact)
+
+
+def period_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.period_flows(ledger_build(spark, tables_dir).fact)
+
+
+def subscription_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.subscription_totals(ledger_build(spark, tables_dir).subscriptions)
+
+
+def uncategorized_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.uncategorized_summary(ledger_build(spark, tables_dir).fact)
+
+
+def coverage_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.coverage_by_source(ledger_build(spark, tables_dir).fact)
+
+
+def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.monthly_totals(ledger_build(spark, tables_dir).monthly_spend)
+
+
+def monthly_highlight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.monthly_highlight(ledger_build(spark, tables_dir).monthly_spend)
+
+
+def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.category_share(b.monthly_spend, b.fact)
+
+
+def txn_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.txn_search(ledger_build(spark, tables_dir).fact)
+
+
+def txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.txn_totals(an.txn_search(ledger_build(spark, tables_dir).fact))
+
+
+def spend_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.spend_by_merchant(ledger_build(spark, tables_dir).fact)
+
+
+def pivot_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.pivot_month_category(ledger_build(spark, tables_dir).monthly_spend)
+
+
+def option_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.option_lists(b.fact, b.ledger.categories)
+
+
+def top_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.top_purchases(ledger_build(spark, tables_dir).fact)
+
+
+def why_categorized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.why_categorized(ledger_build(spark, tables_dir).fact)
+
+
+def latest_vs_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.latest_vs_prior(b.monthly_spend, b.fact)
+
+
+def subscription_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.subscription_status(ledger_build(spark, tables_dir).subscriptions)
+
+
+def uncategorized_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.uncategorized_trend(ledger_build(spark, tables_dir).fact)
+
+
+def account_monthly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.account_monthly_flows(ledger_build(spark, tables_dir).fact)
+
+
+def essential_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.essential_spend(ledger_build(spark, tables_dir).fact)
+
+
+def merchant_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.merchant_count_approx(ledger_build(spark, tables_dir).fact)
+
+
+def spend_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.spend_quantiles_approx(ledger_build(spark, tables_dir).fact)
+
+
+def rule_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.rule_suggestions(ledger_build(spark, tables_dir).uncategorized_todo)
+
+
+# --- rules ----------------------------------------------------------------------------------
+
+def rule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = ledger(spark, tables_dir)
+    return rl.rule_conflicts(read_table(spark, tables_dir, "rule_drafts"), lg.merchant_rules, lg.categories)
+
+
+def rule_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.rule_preview(ledger_build(spark, tables_dir).fact, read_table(spark, tables_dir, "rule_drafts"))
+
+
+# --- data tests -----------------------------------------------------------------------------
+
+def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_not_null(ledger_build(spark, tables_dir).models())
+
+
+def dq_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_unique(ledger_build(spark, tables_dir).models())
+
+
+def dq_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_relationships(ledger_build(spark, tables_dir).models())
+
+
+def dq_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_accepted_values(ledger_build(spark, tables_dir).models())
+
+
+def dq_card_inflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_card_inflows(ledger_build(spark, tables_dir).fact)
+
+
+def dq_unmatched_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_unmatched_transfers(ledger_build(spark, tables_dir).fact)
+
+
+def dq_uncategorized_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.dq_uncategorized_share(ledger_build(spark, tables_dir).fact)
+
+
+def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return dq.dq_summary(b.models(), b.fact)

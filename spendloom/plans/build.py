@@ -103,3 +103,21 @@ class Build:
     @property
     def uncategorized_todo(self) -> DataFrame:
         return self.mart("uncategorized_todo")
+
+    def models(self) -> dict[str, DataFrame]:
+        """Every model and seed by name, as the data tests address them."""
+        lg = self.ledger
+        return {
+            "union_accounts": self.canonical,
+            "categorize": self.categorized,
+            "transfer_pairs": self.transfer_pairs,
+            "fact_transactions": self.fact,
+            "monthly_spend": self.monthly_spend,
+            "merchant_dim": self.merchant_dim,
+            "subscriptions": self.subscriptions,
+            "uncategorized_todo": self.uncategorized_todo,
+            "accounts": lg.accounts,
+            "categories": lg.categories,
+            "merchant_rules": lg.merchant_rules,
+            "category_map": lg.category_map,
+        }
