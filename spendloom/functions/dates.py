@@ -16,4 +16,4 @@ def us_date(text: Column) -> Column:
 
 def try_us_date(text: Column) -> Column:
     """As ``us_date`` but null for text that is not a calendar date of that form."""
-    return F.when(text.rlike(US_DATE_SHAPE), F.try_to_date(text, F.lit(US_DATE)))
+    return F.when(text.rlike(US_DATE_SHAPE), F.try_to_date(text, US_DATE))

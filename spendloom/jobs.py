@@ -263,3 +263,97 @@ def dq_uncategorized_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = ledger_build(spark, tables_dir)
     return dq.dq_summary(b.models(), b.fact)
+
+
+# --- statements and ingest ------------------------------------------------------------------
+
+from spendloom.plans import ingest as ing  # noqa: E402
+from spendloom.sources import statements as stm  # noqa: E402
+
+
+def statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "statement_files")
+
+
+def discover_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stm.discover_files(statement_files(spark, tables_dir))
+
+
+def layout_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stm.layout_detect(statement_files(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stm.schema_drift(statement_files(spark, tables_dir))
+
+
+def parse_statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stm.parse_statement_rows(statement_files(spark, tables_dir))
+
+
+def normalize_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stm.normalize_amount(statement_files(spark, tables_dir))
+
+
+def occurrence_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.occurrence_number(statement_files(spark, tables_dir))
+
+
+def txn_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.txn_hash(statement_files(spark, tables_dir))
+
+
+def merge_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    lg = ledger(spark, tables_dir)
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    incoming = ing.incoming_raw(statement_files(spark, tables_dir), "chase_card", stamp, require_date=False)
+    merged = ing.merge_dedup(lg.raw_card, incoming)
+    return merged.select("txn_hash", "account_key", "description", "amount", "occurrence_n", "from_incoming")
+
+
+def loaded_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = ledger(spark, tables_dir)
+    return ing.loaded_sources([lg.raw_checking, lg.raw_card, lg.raw_amex])
+
+
+def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.new_files(statement_files(spark, tables_dir), loaded_sources(spark, tables_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.quarantine_bad_rows(statement_files(spark, tables_dir))
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.ingest_summary(statement_files(spark, tables_dir), ledger(spark, tables_dir))
+
+
+def ingest_statements(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+    result = ing.ingest_statements(spark, statement_files(spark, tables_dir), ledger(spark, tables_dir), strict)
+    return result.merged
+
+
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.late_rows(statement_files(spark, tables_dir), ledger(spark, tables_dir))
+
+
+def duplicate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.duplicate_exports(statement_files(spark, tables_dir))
+
+
+def same_day_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.same_day_repeats(ledger(spark, tables_dir))
+
+
+def account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.account_coverage(b.canonical, b.ledger.accounts)
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    old = ledger_build(spark, tables_dir)
+    loaded = ing.ingest_statements(spark, statement_files(spark, tables_dir), old.ledger, strict=False)
+    new = Build(spark, loaded.ledger)
+    return an.restated_months(old.monthly_spend, new.monthly_spend)

@@ -574,3 +574,45 @@ SELECT txn_month, essential, discretionary,
             THEN CAST(essential AS DOUBLE) / CAST(essential + discretionary AS DOUBLE) END AS share_essential
 FROM m
 """
+
+
+def account_coverage(canonical: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account: rows, date range, files and the longest stretch without a transaction.
+
+    Gaps are taken between distinct dates, so the window per account runs
+    over at most one row per calendar day, however many rows the account has.
+    """
+    stats = canonical.groupBy("account_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("txn_date").alias("first_date"),
+        F.max("txn_date").alias("last_date"),
+        F.count_distinct("source_file").alias("files"),
+    )
+    days = canonical.select("account_key", "txn_date").where(F.col("txn_date").isNotNull()).distinct()
+    w = Window.partitionBy("account_key").orderBy("txn_date")
+    gaps = (
+        days.withColumn("gap", F.datediff("txn_date", F.lag("txn_date").over(w)))
+        .groupBy("account_key")
+        .agg(F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap_days"))
+    )
+    names = accounts.groupBy("account_key").agg(F.min("account_name").alias("account_name"))
+    return stats.join(gaps, "account_key", "left").join(names, "account_key", "left").select(
+        "account_key", "account_name", "rows", "first_date", "last_date", "files",
+        F.coalesce("longest_gap_days", F.lit(0)).cast("int").alias("longest_gap_days"),
+    )
+
+
+def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Monthly spend rows whose count or spend differ between two builds."""
+    keys = ["txn_month", "category_group", "category"]
+    o = old.select(*keys, F.col("txn_count").alias("old_count"), F.col("spend").alias("old_spend"))
+    n = new.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
+                   F.col("txn_count").alias("new_count"), F.col("spend").alias("new_spend"))
+    cond = [o[k].eqNullSafe(n[f"_n_{k}"]) for k in keys]
+    joined = o.join(n, cond, "full_outer")
+    return joined.select(
+        *[F.coalesce(o[k], n[f"_n_{k}"]).alias(k) for k in keys],
+        "old_count", "new_count", "old_spend", "new_spend",
+    ).where(
+        ~F.col("old_count").eqNullSafe(F.col("new_count")) | ~F.col("old_spend").eqNullSafe(F.col("new_spend"))
+    )
