@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.plans import categorize as cat
 from spendloom.plans import staging
@@ -357,3 +358,92 @@ def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = ing.ingest_statements(spark, statement_files(spark, tables_dir), old.ledger, strict=False)
     new = Build(spark, loaded.ledger)
     return an.restated_months(old.monthly_spend, new.monthly_spend)
+
+
+# --- private-data scan ----------------------------------------------------------------------
+
+from spendloom.operators import privacy as pv  # noqa: E402
+
+
+def _scan_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = ledger(spark, tables_dir)
+    return pv.scan_texts(statement_files(spark, tables_dir), lg.raw_card, lg.raw_amex)
+
+
+def scan_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pv.scan_cards(_scan_texts(spark, tables_dir))
+
+
+def scan_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pv.scan_emails(_scan_texts(spark, tables_dir))
+
+
+def scan_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pv.scan_paths(statement_files(spark, tables_dir))
+
+
+def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    texts = _scan_texts(spark, tables_dir)
+    return pv.scan_report(pv.scan_cards(texts), pv.scan_emails(texts), scan_paths(spark, tables_dir))
+
+
+# --- refresh, rule changes, exports ----------------------------------------------------------
+
+from spendloom.plans import publish as pub  # noqa: E402
+from spendloom.session import new_run_dir  # noqa: E402
+
+DEFAULT_NEW_RULE = ("PAWPANTRY%", "Pawpantry", "Pets", 10)
+
+
+def refresh_publish(
+    spark: SparkSession, tables_dir: str, ingest: bool = True, rebuild: bool = False, strict: bool = True
+) -> DataFrame:
+    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    result = pub.refresh(
+        spark, warehouse, ledger(spark, tables_dir), statement_files(spark, tables_dir),
+        ingest=ingest, rebuild=rebuild, strict=strict,
+    )
+    return result.summary
+
+
+def rebuild_after_rule_change(
+    spark: SparkSession,
+    tables_dir: str,
+    rule: tuple = DEFAULT_NEW_RULE,
+    new_category: tuple | None = None,
+) -> DataFrame:
+    """Add one rule (and optionally a category), rebuild without ingest, keep the old result on failure."""
+    cols = ["txn_id", "category", "category_source", "merchant_name", "matched_pattern"]
+    lg = ledger(spark, tables_dir)
+    old = ledger_build(spark, tables_dir).fact.select(*cols)
+    categories = lg.categories
+    if new_category is not None:
+        categories = categories.unionByName(spark.createDataFrame([new_category], categories.schema))
+    proposal = spark.createDataFrame([rule], "pattern string, merchant_name string, category string, priority int")
+    if not rl.rule_conflicts(proposal, lg.merchant_rules, categories).isEmpty():
+        return old
+    rules = lg.merchant_rules.unionByName(proposal.select(*lg.merchant_rules.columns))
+    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    result = pub.refresh(spark, warehouse, lg.with_(merchant_rules=rules, categories=categories), ingest=False)
+    if not result.published:
+        return old
+    return result.build.fact.select(*cols)
+
+
+def rules_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = ledger(spark, tables_dir)
+    edited = rl.edited_rules(lg.merchant_rules, read_table(spark, tables_dir, "rule_drafts"))
+    has_duplicates = not rl.duplicate_rules(edited).isEmpty()
+    result = rl.rules_cleaned(edited, has_duplicates)
+    if not has_duplicates:
+        from spendloom.plans.build import write_table
+
+        saved = write_table(result.drop("status"), os.path.join(new_run_dir(spark, "rules"), "merchant_rules"))
+        return saved.withColumn("status", F.lit("ok"))
+    return result
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = an.txn_search(ledger_build(spark, tables_dir).fact)
+    out = pub.export_csv(rows, new_run_dir(spark, "export"))
+    return pub.read_exported_csv(spark, out)
