@@ -447,3 +447,51 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = an.txn_search(ledger_build(spark, tables_dir).fact)
     out = pub.export_csv(rows, new_run_dir(spark, "export"))
     return pub.read_exported_csv(spark, out)
+
+
+# --- further operators -------------------------------------------------------------------------
+
+from spendloom.plans import marts as mt  # noqa: E402
+
+
+def subscription_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.subscription_price_change(ledger_build(spark, tables_dir).fact)
+
+
+def transfer_pairs_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.transfer_pairs_rounds(ledger_build(spark, tables_dir).transfer_candidates)
+
+
+def account_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.account_links(b.categorized, b.transfer_pairs)
+
+
+def category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return an.category_suggest(b.fact, b.uncategorized_todo)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+from spendloom.streaming import ingest as stream_ingest  # noqa: E402
+from spendloom.streaming import monthly_spend as stream_spend  # noqa: E402
+
+
+def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = {name: table_path(tables_dir, name) for name in RAW_TABLES}
+    return stream_spend.run(spark, paths, ledger(spark, tables_dir), new_run_dir(spark, "stream-spend"))
+
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = stream_spend.file_stream(spark, table_path(tables_dir, "statement_files"), stream_ingest.LISTING_SCHEMA)
+    return stream_ingest.run(spark, listing, ledger(spark, tables_dir), new_run_dir(spark, "stream-ingest"))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spendloom.plans.incremental import RETURNED, incremental_refresh as refresh_months
+
+    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    old = Build(spark, ledger(spark, tables_dir))
+    result = refresh_months(spark, warehouse, old, statement_files(spark, tables_dir))
+    return result.fact.select(*RETURNED)

@@ -616,3 +616,69 @@ def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(
         ~F.col("old_count").eqNullSafe(F.col("new_count")) | ~F.col("old_spend").eqNullSafe(F.col("new_spend"))
     )
+
+
+def transfer_pairs_rounds(candidates: DataFrame) -> DataFrame:
+    from spendloom.operators.transfers import pair_rounds
+
+    return pair_rounds(candidates)
+
+
+def account_links(canonical: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Households: accounts joined transitively by transfer pairs, keyed by their smallest account."""
+    from spendloom.operators.components import connected_components
+
+    owner = canonical.select("txn_id", "account_key")
+    edges = (
+        pairs.join(owner, "txn_id")
+        .select("matched_txn_id", F.col("account_key").alias("src"))
+        .join(owner.withColumnRenamed("txn_id", "matched_txn_id"), "matched_txn_id")
+        .select("src", F.col("account_key").alias("dst"))
+        .distinct()
+    )
+    nodes = canonical.select(F.col("account_key").alias("id")).where(F.col("id").isNotNull()).distinct()
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        F.col("id").alias("account_key"), F.col("component").alias("group_key"), "group_size"
+    )
+
+
+def category_training_rows(fact: DataFrame) -> DataFrame:
+    """Rule-labelled rows (one per distinct description, label and features) for the suggester."""
+    from spendloom.operators.classify import tokens
+
+    rows = fact.where(
+        (F.col("category_source") == "rule") & F.col("clean_description").isNotNull()
+        & (F.col("category") != "Uncategorized")
+    )
+    return rows.select(
+        F.col("clean_description").alias("doc_id"),
+        tokens(F.col("clean_description"), F.col("bank_category"), F.col("institution")).alias("tokens"),
+        F.col("category").alias("label"),
+    ).distinct()
+
+
+def todo_documents(fact: DataFrame, todo: DataFrame) -> DataFrame:
+    """Features of each to-do description: its words plus its most frequent bank label and institution."""
+    from spendloom.operators.classify import tokens
+
+    rows = fact.join(todo.select("clean_description").where(F.col("clean_description").isNotNull()),
+                     "clean_description", "left_semi")
+    feats = rows.groupBy("clean_description").agg(
+        F.mode("bank_category", True).alias("bank_category"), F.mode("institution", True).alias("institution")
+    )
+    return feats.select(
+        F.col("clean_description").alias("doc_id"),
+        tokens(F.col("clean_description"), F.col("bank_category"), F.col("institution")).alias("tokens"),
+    )
+
+
+def category_suggest(fact: DataFrame, todo: DataFrame) -> DataFrame:
+    from spendloom.operators.classify import predict, train
+
+    weights, constants = train(category_training_rows(fact))
+    guess = predict(todo_documents(fact, todo), weights, constants)
+    return guess.select(
+        F.col("doc_id").alias("clean_description"), F.col("label").alias("suggested"), "confidence"
+    )

@@ -24,9 +24,9 @@ from spendloom.tables import Ledger
 MART_NAMES = ("monthly_spend", "merchant_dim", "subscriptions", "uncategorized_todo")
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back."""
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

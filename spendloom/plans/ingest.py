@@ -114,6 +114,7 @@ def ingest_statements(
     strict: bool = True,
     out_dir: str | None = None,
     extracted_at: dt.datetime | None = None,
+    mode: str = "errorifexists",
 ) -> IngestResult:
     """Merge every statement file into the raw tables and write them as a new version."""
     if strict:
@@ -131,11 +132,13 @@ def ingest_statements(
         ])
         merged = merge_dedup(existing, incoming_raw(statement_files, layout.name, stamp))
         tables[layout.table] = bld.write_table(
-            merged.select(*raw_columns(layout)), os.path.join(out_dir, layout.table)
+            merged.select(*raw_columns(layout)), os.path.join(out_dir, layout.table), mode=mode
         )
     quarantine = None
     if not strict:
-        quarantine = bld.write_table(quarantine_bad_rows(statement_files), os.path.join(out_dir, "quarantine"))
+        quarantine = bld.write_table(
+            quarantine_bad_rows(statement_files), os.path.join(out_dir, "quarantine"), mode=mode
+        )
     new_ledger = current.with_(**tables)
     returned = None
     for layout in LAYOUTS:

@@ -213,3 +213,36 @@ SELECT *, CAST(row_number() OVER (ORDER BY bank_guess IS NOT NULL, abs(total_amo
                                   clean_description ASC NULLS LAST) AS INTEGER) AS rank_no
 FROM agg
 """
+
+
+def subscription_price_change(fact: DataFrame, min_charges: int = 3, min_gap: int = 25, max_gap: int = 35) -> DataFrame:
+    """Recurring charges (cadence only) whose latest amount differs from the previous one.
+
+    The last two charges per group come from a ``row_number() <= 2`` filter,
+    which Spark evaluates as a per-task top-2 before the shuffle, so a group
+    with millions of charges moves two rows per task, not all of them.
+    """
+    g = recurring_groups(fact).where(
+        (F.col("charge_count") >= min_charges) & (F.col("min_gap") >= min_gap) & (F.col("max_gap") <= max_gap)
+    ).select("account_key", "merchant_name")
+    charges = fact.where(F.col("is_spend") & (F.col("amount") < 0)).select(
+        "account_key", "merchant_name", "txn_id", "txn_date", (-F.col("amount")).alias("charge")
+    )
+    w = Window.partitionBy("account_key", "merchant_name").orderBy(F.col("txn_date").desc(), F.col("txn_id").desc())
+    last_two = charges.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
+    pairs = last_two.groupBy("account_key", "merchant_name").agg(
+        F.max(F.when(F.col("_rn") == 1, F.col("charge"))).alias("latest_amount"),
+        F.max(F.when(F.col("_rn") == 1, F.col("txn_date"))).alias("latest_date"),
+        F.max(F.when(F.col("_rn") == 2, F.col("charge"))).alias("previous_amount"),
+    )
+    changed = pairs.join(g, ["account_key", "merchant_name"], "left_semi").where(
+        F.col("previous_amount").isNotNull() & (F.col("latest_amount") != F.col("previous_amount"))
+    )
+    return changed.select(
+        "account_key", "merchant_name",
+        F.col("previous_amount").cast("decimal(12,2)").alias("previous_amount"),
+        F.col("latest_amount").cast("decimal(12,2)").alias("latest_amount"),
+        "latest_date",
+        (F.lit(100.0) * (F.col("latest_amount") - F.col("previous_amount")).cast("double")
+         / F.col("previous_amount").cast("double")).alias("change_pct"),
+    )
