@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendloom.functions.text import trim_white
+
 # optional sign, digits with an optional fraction (or a bare fraction), optional exponent
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def amount_number_text(text: Column) -> Column:
     """The amount text without thousands separators and surrounding white space."""
-    return F.regexp_replace(F.regexp_replace(text, ",", ""), r"(?U)^\s+|\s+$", "")
+    return trim_white(F.regexp_replace(text, ",", ""))
 
 
 def is_amount(text: Column) -> Column:

@@ -13,6 +13,9 @@ TRACE_TAIL = r"(?s)\s+(PPD ID:|WEB ID:|CCD ID:|JPM[0-9A-Z]+).*$"
 STORE_NUMBER_TAIL = r"(?s)\s+#?[A-Z]*\d{3,}.*$"
 # White space collapsed by cleaning; the no-break space is deliberately not in it.
 SPACE_RUN = "[ \t\r\n\f]+"
+# Unicode white space trimmed from CSV cells and header names (the same class in every engine).
+WHITE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+TRIM_WHITE = f"^{WHITE}+|{WHITE}+$"
 
 
 def clean_description(description: Column) -> Column:
@@ -50,7 +53,7 @@ def like_key(text: Column) -> Column:
 
 def trim_white(text: Column) -> Column:
     """Trim Unicode white space at both ends (not just spaces)."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(text, TRIM_WHITE, "")
 
 
 def snake_case(name: Column) -> Column:

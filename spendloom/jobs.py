@@ -12,10 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.operators import privacy as pv
+from spendloom.plans import analytics as an
 from spendloom.plans import categorize as cat
+from spendloom.plans import ingest as ing
+from spendloom.plans import marts as mt
+from spendloom.plans import publish as pub
+from spendloom.plans import quality as dq
+from spendloom.plans import rules as rl
 from spendloom.plans import staging
 from spendloom.plans.build import Build
-from spendloom.tables import RAW_TABLES, SEED_TABLES, Ledger, table_path
+from spendloom.session import new_run_dir
+from spendloom.sources import statements as stm
+from spendloom.streaming import ingest as stream_ingest
+from spendloom.streaming import monthly_spend as stream_spend
+from spendloom.tables import RAW_TABLES, SEED_TABLES, Ledger, read_table, table_path
 
 _BUILDS: dict[tuple, Build] = {}
 
@@ -119,10 +130,6 @@ def uncategorized_todo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- period analytics ---------------------------------------------------------------------
 
-from spendloom.plans import analytics as an  # noqa: E402
-from spendloom.plans import quality as dq  # noqa: E402
-from spendloom.plans import rules as rl  # noqa: E402
-from spendloom.tables import read_table  # noqa: E402
 
 
 def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +275,6 @@ def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- statements and ingest ------------------------------------------------------------------
 
-from spendloom.plans import ingest as ing  # noqa: E402
-from spendloom.sources import statements as stm  # noqa: E402
 
 
 def statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +367,6 @@ def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- private-data scan ----------------------------------------------------------------------
 
-from spendloom.operators import privacy as pv  # noqa: E402
 
 
 def _scan_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,8 +393,6 @@ def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- refresh, rule changes, exports ----------------------------------------------------------
 
-from spendloom.plans import publish as pub  # noqa: E402
-from spendloom.session import new_run_dir  # noqa: E402
 
 DEFAULT_NEW_RULE = ("PAWPANTRY%", "Pawpantry", "Pets", 10)
 
@@ -451,7 +453,6 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- further operators -------------------------------------------------------------------------
 
-from spendloom.plans import marts as mt  # noqa: E402
 
 
 def subscription_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,8 +475,6 @@ def category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming --------------------------------------------------------------------------------
 
-from spendloom.streaming import ingest as stream_ingest  # noqa: E402
-from spendloom.streaming import monthly_spend as stream_spend  # noqa: E402
 
 
 def stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,16 @@ def scan_report(cards: DataFrame, emails: DataFrame, paths: DataFrame) -> DataFr
         .unionByName(paths.select(F.col("path").alias("source"), F.col("rule").alias("kind")))
     )
     return parts.groupBy("source", "kind").agg(F.count(F.lit(1)).alias("findings"))
+
+
+# Reference SQL (DuckDB) for the file rules.
+SCAN_PATHS_SQL = r"""
+SELECT path, rule FROM (
+  SELECT path, 'blocked_extension' AS rule FROM statement_files
+  WHERE regexp_matches(lower(path), '\.(pdf|xlsx|xls|ofx|qfx|qbo)$')
+  UNION ALL
+  SELECT path, 'binary' FROM statement_files WHERE strpos(substr(content, 1, 8000), chr(0)) > 0
+  UNION ALL
+  SELECT path, 'oversized' FROM statement_files WHERE size_bytes > 8000 AND contains(path, '/fixtures/')
+)
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.text import like_ignore_case
 from spendloom.operators.ranking import with_global_rank
+from spendloom.plans.fact import FACT_SQL
+from spendloom.plans.marts import SUBSCRIPTION_CTES
 
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-06-30"
@@ -389,7 +391,6 @@ def rule_suggestions(todo: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the analytics above, with their default parameters.
-from spendloom.plans.fact import FACT_SQL  # noqa: E402
 
 _BASE = "WITH " + FACT_SQL + r""",
 ms AS (
@@ -682,3 +683,34 @@ def category_suggest(fact: DataFrame, todo: DataFrame) -> DataFrame:
     return guess.select(
         F.col("doc_id").alias("clean_description"), F.col("label").alias("suggested"), "confidence"
     )
+
+
+SUBSCRIPTION_TOTALS_SQL = "WITH " + FACT_SQL + SUBSCRIPTION_CTES + r"""
+SELECT count(*) AS subscriptions, coalesce(sum(avg_amount), 0.0) AS per_month,
+       coalesce(sum(annualized_cost), 0.0) AS per_year
+FROM subs
+"""
+
+SUBSCRIPTION_STATUS_SQL = "WITH " + FACT_SQL + SUBSCRIPTION_CTES + r"""
+SELECT account_key, merchant_name, next_expected,
+       CAST(next_expected - DATE '2025-12-31' AS INTEGER) AS days_until,
+       next_expected - DATE '2025-12-31' BETWEEN 0 AND 7 AS due_soon,
+       next_expected - DATE '2025-12-31' < -10 AS lapsed,
+       annualized_cost,
+       CAST(row_number() OVER (ORDER BY annualized_cost DESC, account_key, merchant_name) AS INTEGER) AS rank_no
+FROM subs
+"""
+
+ACCOUNT_COVERAGE_SQL = "WITH " + FACT_SQL + r""",
+days AS (SELECT DISTINCT account_key, txn_date FROM canonical WHERE txn_date IS NOT NULL),
+gaps AS (
+  SELECT account_key, coalesce(max(gap), 0) AS longest_gap_days FROM (
+    SELECT account_key, txn_date - lag(txn_date) OVER (PARTITION BY account_key ORDER BY txn_date) AS gap FROM days
+  ) GROUP BY account_key
+),
+names AS (SELECT account_key, min(account_name) AS account_name FROM accounts GROUP BY account_key)
+SELECT c.account_key, n.account_name, count(*) AS "rows", min(txn_date) AS first_date, max(txn_date) AS last_date,
+       count(DISTINCT source_file) AS files, CAST(coalesce(any_value(g.longest_gap_days), 0) AS INTEGER) AS longest_gap_days
+FROM canonical c LEFT JOIN gaps g ON g.account_key = c.account_key LEFT JOIN names n ON n.account_key = c.account_key
+GROUP BY c.account_key, n.account_name
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spendloom.operators.keys import content_hash, upsert, with_occurrence
 from spendloom.plans import build as bld
 from spendloom.sources import statements as st
+from spendloom.sources.statements import STATEMENTS_SQL
 from spendloom.sources.layouts import BY_NAME, LAYOUTS, METADATA_COLUMNS, raw_columns, raw_schema
 from spendloom.session import new_run_dir
 from spendloom.tables import Ledger
@@ -286,3 +287,96 @@ __all__ = [
     "occurrence_number", "txn_hash", "loaded_sources", "new_files", "ingest_summary", "late_rows",
     "duplicate_exports", "same_day_repeats", "empty_raw", "METADATA_COLUMNS",
 ]
+
+
+# Reference SQL (DuckDB) for the load queries, over the raw tables and statement_files views.
+
+_RAW_UNION = r"""
+raw_all AS (
+  SELECT 'chase_checking' AS layout, txn_hash, account_key, posting_date AS date_text, description, amount,
+         occurrence_n, source_file, extracted_at FROM raw_checking
+  UNION ALL
+  SELECT 'chase_card', txn_hash, account_key, transaction_date, description, amount,
+         occurrence_n, source_file, extracted_at FROM raw_card
+  UNION ALL
+  SELECT 'amex', txn_hash, account_key, "date", description, amount,
+         occurrence_n, source_file, extracted_at FROM raw_amex
+)
+"""
+
+LOADED_SOURCES_SQL = "WITH " + _RAW_UNION + r"""
+SELECT source_file, count(*) AS "rows", max(extracted_at) AS last_extracted_at
+FROM raw_all WHERE source_file IS NOT NULL GROUP BY source_file
+"""
+
+NEW_FILES_SQL = "WITH " + STATEMENTS_SQL + "," + _RAW_UNION + r"""
+SELECT path, rel_path, mtime,
+       CASE WHEN rel_path NOT IN (SELECT source_file FROM raw_all WHERE source_file IS NOT NULL) THEN 'new'
+            ELSE 'modified' END AS reason
+FROM files
+WHERE rel_path NOT IN (SELECT source_file FROM raw_all WHERE source_file IS NOT NULL)
+   OR mtime > TIMESTAMPTZ '2025-11-08 06:00:00+00'
+"""
+
+DUPLICATE_EXPORTS_SQL = r"""
+SELECT min(path) AS first_path, count(*) AS copies, list_sort(list(path)) AS paths
+FROM statement_files GROUP BY content HAVING count(*) > 1
+"""
+
+SAME_DAY_REPEATS_SQL = "WITH " + _RAW_UNION + r"""
+SELECT layout, account_key, date_text, description, amount, count(*) AS repeats, max(occurrence_n) AS max_occurrence
+FROM raw_all GROUP BY layout, account_key, date_text, description, amount HAVING count(*) >= 2
+"""
+
+LATE_ROWS_SQL = "WITH " + STATEMENTS_SQL + "," + _RAW_UNION + r""",
+loaded_max AS (
+  SELECT account_key, max(CAST(strptime(date_text, '%m/%d/%Y') AS DATE)) AS loaded_max FROM raw_all GROUP BY account_key
+),
+incoming AS (
+  SELECT DISTINCT txn_hash, account_key, CAST(strptime(date_text, '%m/%d/%Y') AS DATE) AS txn_date
+  FROM hashed WHERE date_ok AND txn_hash NOT IN (SELECT txn_hash FROM raw_all)
+)
+SELECT i.txn_hash, i.account_key, i.txn_date, m.loaded_max, CAST(m.loaded_max - i.txn_date AS INTEGER) AS days_late
+FROM incoming i JOIN loaded_max m USING (account_key) WHERE i.txn_date <= m.loaded_max
+"""
+
+MERGE_DEDUP_SQL = "WITH " + STATEMENTS_SQL + r""",
+incoming AS (
+  SELECT txn_hash, arg_max(struct_pack(account_key := account_key, description := description, amount := amount,
+                                       occurrence_n := occurrence_n), (source_file, source_line)) AS r
+  FROM hashed WHERE layout = 'chase_card' GROUP BY txn_hash
+)
+SELECT txn_hash, r.account_key, r.description, r.amount, CAST(r.occurrence_n AS BIGINT) AS occurrence_n,
+       true AS from_incoming
+FROM incoming
+UNION ALL
+SELECT txn_hash, account_key, description, amount, occurrence_n, false
+FROM raw_card WHERE txn_hash NOT IN (SELECT txn_hash FROM incoming)
+"""
+
+INGEST_SUMMARY_SQL = "WITH " + STATEMENTS_SQL + "," + _RAW_UNION + r""",
+per_file AS (
+  SELECT path, count(*) AS records, count(*) FILTER (WHERE coalesce(amount_text, '') = '') AS dropped
+  FROM cells GROUP BY path
+),
+bad AS (SELECT path, count(*) AS bad FROM normalized WHERE NOT valid OR NOT date_ok GROUP BY path),
+keys AS (
+  SELECT path, count(*) FILTER (WHERE NOT known) AS new_keys, count(*) FILTER (WHERE known) AS known_keys
+  FROM (SELECT DISTINCT path, txn_hash, txn_hash IN (SELECT txn_hash FROM raw_all) AS known
+        FROM hashed WHERE date_ok)
+  GROUP BY path
+),
+status AS (
+  SELECT path, layout,
+         CASE WHEN layout IS NULL THEN 'unknown_layout'
+              WHEN path IN (SELECT path FROM drift) THEN 'drift' ELSE 'loaded' END AS status
+  FROM detected
+)
+SELECT s.path, s.layout, s.status,
+       CAST(CASE WHEN s.status = 'loaded' THEN coalesce(p.records, 0) ELSE 0 END AS BIGINT) AS records,
+       CAST(CASE WHEN s.status = 'loaded' THEN coalesce(p.dropped, 0) ELSE 0 END AS BIGINT) AS dropped,
+       CAST(CASE WHEN s.status = 'loaded' THEN coalesce(b.bad, 0) ELSE 0 END AS BIGINT) AS bad,
+       CAST(CASE WHEN s.status = 'loaded' THEN coalesce(k.new_keys, 0) ELSE 0 END AS BIGINT) AS new_keys,
+       CAST(CASE WHEN s.status = 'loaded' THEN coalesce(k.known_keys, 0) ELSE 0 END AS BIGINT) AS known_keys
+FROM status s LEFT JOIN per_file p USING (path) LEFT JOIN bad b USING (path) LEFT JOIN keys k USING (path)
+"""

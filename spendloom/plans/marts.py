@@ -157,7 +157,7 @@ FROM f LEFT JOIN top_cat t ON t.merchant_name IS NOT DISTINCT FROM f.merchant_na
 GROUP BY f.merchant_name
 """
 
-SUBSCRIPTIONS_SQL = "WITH " + FACT_SQL + r""",
+SUBSCRIPTION_CTES = r""",
 charges AS (
   SELECT account_key, merchant_name, txn_id, txn_date, category, -amount AS charge
   FROM fact WHERE is_spend AND amount < 0
@@ -178,16 +178,43 @@ g AS (
          min(gap) AS min_gap, max(gap) AS max_gap, avg(gap) AS mean_gap,
          min(txn_date) AS first_charged, max(txn_date) AS last_charged
   FROM gapped GROUP BY account_key, merchant_name
+),
+subs AS (
+  SELECT g.account_key, g.merchant_name, t.category, charge_count,
+         CAST(round(charge_sum / charge_count, 2) AS DOUBLE) AS avg_amount,
+         round(mean_gap, 1) AS avg_gap_days, first_charged, last_charged,
+         CAST(last_charged + CAST(round(mean_gap) AS INTEGER) AS DATE) AS next_expected,
+         CAST(round(charge_sum * 12 / charge_count, 2) AS DOUBLE) AS annualized_cost
+  FROM g JOIN top_cat t ON t.account_key = g.account_key
+    AND t.merchant_name IS NOT DISTINCT FROM g.merchant_name
+  WHERE charge_count >= 3 AND min_gap >= 25 AND max_gap <= 35
+    AND sd / CAST(charge_sum / charge_count AS DOUBLE) < 0.05
 )
-SELECT g.account_key, g.merchant_name, t.category, charge_count,
-       CAST(round(charge_sum / charge_count, 2) AS DOUBLE) AS avg_amount,
-       round(mean_gap, 1) AS avg_gap_days, first_charged, last_charged,
-       CAST(last_charged + CAST(round(mean_gap) AS INTEGER) AS DATE) AS next_expected,
-       CAST(round(charge_sum * 12 / charge_count, 2) AS DOUBLE) AS annualized_cost
-FROM g JOIN top_cat t ON t.account_key = g.account_key
-  AND t.merchant_name IS NOT DISTINCT FROM g.merchant_name
-WHERE charge_count >= 3 AND min_gap >= 25 AND max_gap <= 35
-  AND sd / CAST(charge_sum / charge_count AS DOUBLE) < 0.05
+"""
+
+SUBSCRIPTIONS_SQL = "WITH " + FACT_SQL + SUBSCRIPTION_CTES + " SELECT * FROM subs"
+
+SUBSCRIPTION_PRICE_CHANGE_SQL = "WITH " + FACT_SQL + SUBSCRIPTION_CTES + r""",
+cadence AS (
+  SELECT account_key, merchant_name FROM g WHERE charge_count >= 3 AND min_gap >= 25 AND max_gap <= 35
+),
+recent AS (
+  SELECT *, row_number() OVER (PARTITION BY account_key, merchant_name ORDER BY txn_date DESC, txn_id DESC) AS rn
+  FROM charges
+),
+last_two AS (
+  SELECT account_key, merchant_name,
+         max(charge) FILTER (WHERE rn = 2) AS previous_amount,
+         max(charge) FILTER (WHERE rn = 1) AS latest_amount,
+         max(txn_date) FILTER (WHERE rn = 1) AS latest_date
+  FROM recent WHERE rn <= 2 GROUP BY ALL
+)
+SELECT l.account_key, l.merchant_name, CAST(previous_amount AS DECIMAL(12,2)) AS previous_amount,
+       CAST(latest_amount AS DECIMAL(12,2)) AS latest_amount, latest_date,
+       100.0 * CAST(latest_amount - previous_amount AS DOUBLE) / CAST(previous_amount AS DOUBLE) AS change_pct
+FROM last_two l
+JOIN cadence c ON c.account_key = l.account_key AND c.merchant_name IS NOT DISTINCT FROM l.merchant_name
+WHERE previous_amount IS NOT NULL AND latest_amount <> previous_amount
 """
 
 UNCATEGORIZED_TODO_SQL = "WITH " + FACT_SQL + r""",
@@ -246,3 +273,14 @@ def subscription_price_change(fact: DataFrame, min_charges: int = 3, min_gap: in
         (F.lit(100.0) * (F.col("latest_amount") - F.col("previous_amount")).cast("double")
          / F.col("previous_amount").cast("double")).alias("change_pct"),
     )
+
+# Every mart as a named CTE (ms, md, subs, todo), for SQL that reads several of them.
+MART_CTES = SUBSCRIPTION_CTES + r""",
+ms AS (
+  SELECT strftime(txn_month, '%Y-%m') || '|' || category AS spend_key, txn_month, category_group,
+         category, count(*) AS txn_count, CAST(sum(spend_amount) AS DECIMAL(22,2)) AS spend
+  FROM fact WHERE is_spend GROUP BY txn_month, category_group, category
+),
+md AS (SELECT merchant_name, count(*) AS txn_count FROM fact WHERE NOT is_transfer GROUP BY merchant_name),
+todo AS (SELECT clean_description FROM fact WHERE category_source <> 'rule' GROUP BY clean_description)
+"""

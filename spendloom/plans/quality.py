@@ -10,6 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.plans.fact import FACT_SQL
+from spendloom.plans.marts import MART_CTES
+
 NOT_NULL_TESTS = {
     "union_accounts": ["txn_id", "account_key", "txn_date", "amount"],
     "categorize": ["category", "category_source"],
@@ -200,3 +203,56 @@ def dq_summary(models: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
         F.max("blocks").alias("blocks"),
     )
     return tests.unionByName(total)
+
+
+# Reference SQL (DuckDB) for the data tests, generated from the same test lists.
+_CTE = {
+    "union_accounts": "canonical", "categorize": "categorized", "fact_transactions": "fact",
+    "merchant_dim": "md", "subscriptions": "subs", "monthly_spend": "ms", "uncategorized_todo": "todo",
+    "transfer_pairs": "pair_rows", "accounts": "accounts", "categories": "categories",
+    "merchant_rules": "merchant_rules", "category_map": "category_map",
+}
+_MODELS_SQL = "WITH " + FACT_SQL + MART_CTES
+
+DQ_NOT_NULL_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {_CTE[m]}"
+    for m, cols in NOT_NULL_TESTS.items() for c in cols
+)
+
+DQ_UNIQUE_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {_CTE[m]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in UNIQUE_TESTS
+)
+
+DQ_RELATIONSHIPS_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{ch}.{cc}' AS child, '{p}.{pc}' AS parent, CAST({cc} AS VARCHAR) AS value, count(*) AS \"rows\" "
+    f"FROM {_CTE[ch]} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {_CTE[p]} WHERE {pc} IS NOT NULL) "
+    f"GROUP BY {cc}"
+    for ch, cc, p, pc in RELATIONSHIP_TESTS
+)
+
+DQ_ACCEPTED_VALUES_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS test, {c} AS value, count(*) AS \"rows\" FROM {_CTE[m]} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY {c}"
+    for m, c, allowed in ACCEPTED_VALUES_TESTS
+)
+
+DQ_CARD_INFLOWS_SQL = _MODELS_SQL + """
+SELECT txn_id, account_key, txn_date, amount, raw_description FROM fact
+WHERE category = 'Transfer' AND account_type = 'credit' AND amount <= 0"""
+
+DQ_UNMATCHED_TRANSFERS_SQL = _MODELS_SQL + """
+SELECT txn_id, account_key, txn_date, amount, raw_description FROM fact
+WHERE is_transfer AND transfer_matched_txn_id IS NULL"""
+
+DQ_UNCATEGORIZED_SHARE_SQL = _MODELS_SQL + """
+SELECT uncategorized_spend, total_spend,
+       round(100 * CAST(uncategorized_spend AS DOUBLE) / CAST(total_spend AS DOUBLE), 1) AS pct
+FROM (
+  SELECT CAST(coalesce(sum(spend_amount) FILTER (WHERE category = 'Uncategorized'), 0) AS DECIMAL(22,2))
+           AS uncategorized_spend,
+         CAST(sum(spend_amount) AS DECIMAL(22,2)) AS total_spend
+  FROM fact WHERE is_spend
+) t
+WHERE total_spend <> 0 AND CAST(uncategorized_spend AS DOUBLE) / CAST(total_spend AS DOUBLE) > 0.05"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import canonical_amount
 from spendloom.functions.dates import try_us_date
-from spendloom.functions.text import snake_case
+from spendloom.functions.text import WHITE, snake_case, trim_white
 from spendloom.sources.layouts import BY_NAME, LAYOUTS
 
 # One CSV record: runs of plain characters or whole quoted sections, no line break outside quotes.
@@ -47,7 +47,7 @@ def discover_files(statement_files: DataFrame) -> DataFrame:
 def header_names(content: Column) -> Column:
     """Names of the first line, BOM dropped, each trimmed of white space."""
     first = F.regexp_replace(F.substring_index(content, "\n", 1), "^﻿", "")
-    return F.transform(F.split(first, ","), lambda n: F.regexp_replace(n, r"(?U)^\s+|\s+$", ""))
+    return F.transform(F.split(first, ","), lambda n: trim_white(n))
 
 
 def layout_of(names: Column) -> Column:
@@ -112,7 +112,7 @@ def _unquote(field: Column) -> Column:
 
 def _cell(raw: Column) -> Column:
     """Empty cell -> null; otherwise trimmed of white space (so blanks become '')."""
-    return F.when(raw.isNull() | (raw == ""), F.lit(None)).otherwise(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
+    return F.when(raw.isNull() | (raw == ""), F.lit(None)).otherwise(trim_white(raw))
 
 
 def records(files: DataFrame) -> DataFrame:
@@ -182,3 +182,114 @@ def with_date_check(rows: DataFrame) -> DataFrame:
 
 def declared_values(layout_name: str) -> list[Column]:
     return [column_value(c).alias(c) for c in BY_NAME[layout_name].columns]
+
+
+# Reference SQL (DuckDB) over the statement_files view, for checking the plans above.
+STATEMENTS_SQL = r"""
+files AS (
+  SELECT path, modified_at AS mtime, size_bytes AS size, content,
+         string_split(path, '/')[-2] || '/' || string_split(path, '/')[-1] AS rel_path,
+         string_split(path, '/')[-2] AS account_key
+  FROM statement_files WHERE lower(path) LIKE '%.csv'
+),
+hdr AS (
+  SELECT *,
+    CASE WHEN length(coalesce(content, '')) > 0 THEN
+      list_transform(string_split(regexp_replace(split_part(content, chr(10), 1), '^' || chr(65279), ''), ','),
+                     lambda n: regexp_replace(n, '^WS+|WS+$', '', 'g')) END AS names
+  FROM files
+),
+detected AS (
+  SELECT *,
+    CASE WHEN names IS NULL THEN NULL
+         WHEN list_has_all(names, ['Details', 'Posting Date', 'Description', 'Amount']) THEN 'chase_checking'
+         WHEN list_has_all(names, ['Transaction Date', 'Post Date', 'Description', 'Amount']) THEN 'chase_card'
+         WHEN list_has_all(names, ['Date', 'Description', 'Amount']) THEN 'amex' END AS layout,
+    list_transform(names, lambda n: regexp_replace(regexp_replace(lower(n), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'))
+      AS cols
+  FROM hdr
+),
+declared(layout, declared) AS (VALUES
+  ('chase_checking', ['details', 'posting_date', 'description', 'amount', 'type', 'balance', 'check_or_slip']),
+  ('chase_card', ['transaction_date', 'post_date', 'description', 'category', 'type', 'amount', 'memo']),
+  ('amex', ['date', 'description', 'card_member', 'account', 'amount', 'extended_details',
+            'appears_on_your_statement_as', 'address', 'city_state', 'zip_code', 'country', 'reference', 'category'])
+),
+drift AS (
+  SELECT DISTINCT d.path, d.layout, c.column_name
+  FROM detected d JOIN declared USING (layout),
+       (SELECT unnest(d.cols) AS column_name) c
+  WHERE c.column_name <> '' AND NOT list_contains(declared.declared, c.column_name)
+),
+loadable AS (
+  SELECT * FROM detected WHERE layout IS NOT NULL AND path NOT IN (SELECT path FROM drift)
+),
+recs AS (
+  SELECT path, rel_path, account_key, layout, cols,
+         unnest(regexp_extract_all(content, '(?:[^"\r\n]|"[^"]*")+')) AS rec,
+         unnest(generate_series(1, len(regexp_extract_all(content, '(?:[^"\r\n]|"[^"]*")+')))) AS source_line
+  FROM loadable
+),
+fields AS (
+  SELECT *, list_transform(regexp_extract_all(',' || rec, ',("(?:[^"]|"")*"|[^,]*)', 1),
+              lambda f: CASE WHEN length(f) >= 2 AND f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+  FROM recs WHERE source_line > 1
+),
+cells AS (
+  SELECT rel_path AS source_file, CAST(source_line AS BIGINT) AS source_line, layout, account_key, path,
+    (SELECT CASE WHEN v IS NULL OR v = '' THEN NULL ELSE regexp_replace(v, '^WS+|WS+$', '', 'g') END
+     FROM (SELECT f[list_position(cols, CASE layout WHEN 'chase_checking' THEN 'posting_date'
+                                                    WHEN 'chase_card' THEN 'transaction_date' ELSE 'date' END)] AS v))
+      AS date_text,
+    (SELECT CASE WHEN v IS NULL OR v = '' THEN NULL ELSE regexp_replace(v, '^WS+|WS+$', '', 'g') END
+     FROM (SELECT f[list_position(cols, 'description')] AS v)) AS description,
+    (SELECT CASE WHEN v IS NULL OR v = '' THEN NULL ELSE regexp_replace(v, '^WS+|WS+$', '', 'g') END
+     FROM (SELECT f[list_position(cols, 'amount')] AS v)) AS amount_text
+  FROM fields
+),
+parsed AS (SELECT * FROM cells WHERE coalesce(amount_text, '') <> ''),
+amounts AS (
+  SELECT *, regexp_replace(regexp_replace(amount_text, ',', '', 'g'), '^WS+|WS+$', '', 'g') AS num
+  FROM parsed
+),
+valued AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(num, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(round_even(try_cast(num AS DECIMAL(38,18)), 2) AS DECIMAL(38,2)) END AS v
+  FROM amounts
+),
+normalized AS (
+  SELECT *, CASE WHEN v IS NULL THEN NULL WHEN num LIKE '-%' AND v = 0 THEN '-0.00'
+                 ELSE CAST(v AS VARCHAR) END AS amount,
+         v IS NOT NULL AS valid,
+         regexp_full_match(coalesce(date_text, ''), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           AND try_strptime(date_text, '%m/%d/%Y') IS NOT NULL AS date_ok
+  FROM valued
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, coalesce(date_text, ''), coalesce(description, ''),
+                                            coalesce(amount, '') ORDER BY source_line) AS occurrence_n
+  FROM normalized WHERE valid
+),
+hashed AS (
+  SELECT *, sha256(account_key || '|' || coalesce(date_text, '') || '|' || coalesce(description, '') || '|'
+                   || amount || '|' || CAST(occurrence_n AS VARCHAR)) AS txn_hash
+  FROM numbered
+)
+""".replace("WS", WHITE)
+
+DISCOVER_FILES_SQL = "WITH " + STATEMENTS_SQL + " SELECT path, rel_path, account_key, mtime, size FROM files"
+LAYOUT_DETECT_SQL = "WITH " + STATEMENTS_SQL + """
+SELECT path, coalesce(array_to_string(names, ','), '') AS header, layout FROM detected"""
+SCHEMA_DRIFT_SQL = "WITH " + STATEMENTS_SQL + " SELECT path, layout, column_name FROM drift"
+PARSE_STATEMENT_ROWS_SQL = "WITH " + STATEMENTS_SQL + """
+SELECT source_file, source_line, layout, account_key, date_text, description, amount_text FROM parsed"""
+NORMALIZE_AMOUNT_SQL = "WITH " + STATEMENTS_SQL + """
+SELECT source_file, source_line, amount_text, amount, valid FROM normalized"""
+OCCURRENCE_NUMBER_SQL = "WITH " + STATEMENTS_SQL + """
+SELECT source_file, source_line, CAST(occurrence_n AS BIGINT) AS occurrence_n FROM hashed"""
+TXN_HASH_SQL = "WITH " + STATEMENTS_SQL + " SELECT source_file, source_line, account_key, txn_hash FROM hashed"
+QUARANTINE_BAD_ROWS_SQL = "WITH " + STATEMENTS_SQL + """
+SELECT source_file, source_line, layout, amount_text, date_text,
+       concat_ws(',', CASE WHEN NOT valid THEN 'amount' END, CASE WHEN NOT date_ok THEN 'date' END) AS reason
+FROM normalized WHERE NOT valid OR NOT date_ok"""

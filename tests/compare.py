@@ -15,7 +15,7 @@ def _norm(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
-    if value is pd.NaT:
+    if value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, (decimal.Decimal, float, np.floating)):
         return round(float(value), 6)
