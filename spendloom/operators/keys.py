@@ -25,19 +25,16 @@ def content_hash(parts: Sequence) -> F.Column:
 def upsert(existing: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key: incoming rows replace existing ones.
 
-    Among several incoming rows of one key the largest ``order`` wins.  One
-    aggregation over the union (a single shuffle on the key), no anti-join.
+    Among several rows of one key on the same side the largest ``order``
+    wins, then the largest row, so the choice never depends on task order.
+    One aggregation over the union (a single shuffle on the key), no
+    anti-join.
     """
-    cols = [c for c in existing.columns]
-    types = {f.name: f.dataType for f in incoming.schema.fields}
-    tagged = existing.select(
-        *cols, F.lit(False).alias("from_incoming"),
-        *[F.lit(None).cast(types[o]).alias(f"_o{i}") for i, o in enumerate(order)],
+    cols = list(existing.columns)
+    rest = [c for c in cols if c != key]
+    both = existing.select(*cols, F.lit(False).alias("from_incoming")).unionByName(
+        incoming.select(*cols, F.lit(True).alias("from_incoming"))
     )
-    tagged_in = incoming.select(*cols, F.lit(True).alias("from_incoming"), *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)])
-    both = tagged.unionByName(tagged_in)
-    rank = F.struct("from_incoming", *[F.col(f"_o{i}") for i in range(len(order))])
-    best = both.groupBy(key).agg(
-        F.max_by(F.struct(*[c for c in cols if c != key], "from_incoming"), rank).alias("_r")
-    )
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key], F.col("_r.from_incoming"))
+    rank = F.struct("from_incoming", *[F.col(o) for o in order], F.struct(*rest))
+    best = both.groupBy(key).agg(F.max_by(F.struct(*rest, "from_incoming"), rank).alias("_r"))
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest], F.col("_r.from_incoming"))

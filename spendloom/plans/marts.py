@@ -52,13 +52,16 @@ def recurring_groups(fact: DataFrame, keys=("account_key", "merchant_name")) ->
     )
     stats = charges.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("charge_count"),
+        F.count("txn_date").alias("dated_count"),
         F.sum("charge").alias("charge_sum"),
         F.stddev_samp(F.col("charge").cast("double")).alias("charge_sd"),
         F.min("txn_date").alias("first_charged"),
         F.max("txn_date").alias("last_charged"),
         F.mode("category", True).alias("category"),
     )
-    days = charges.groupBy(*keys, "txn_date").agg(F.count(F.lit(1)).alias("n_day"))
+    days = charges.where(F.col("txn_date").isNotNull()).groupBy(*keys, "txn_date").agg(
+        F.count(F.lit(1)).alias("n_day")
+    )
     w = Window.partitionBy(*keys).orderBy("txn_date")
     gaps = (
         days.withColumn("gap", F.datediff("txn_date", F.lag("txn_date").over(w)))
@@ -76,11 +79,12 @@ def recurring_groups(fact: DataFrame, keys=("account_key", "merchant_name")) ->
             .alias("max_gap"),
         )
     )
-    return stats.join(gaps, keys, "inner").withColumn(
+    # the gaps between consecutive dated charges sum to last - first
+    return stats.join(gaps, keys, "left").withColumn(
         "mean_gap",
         F.when(
-            F.col("charge_count") > 1,
-            F.datediff("last_charged", "first_charged") / (F.col("charge_count") - 1),
+            F.col("dated_count") > 1,
+            F.datediff("last_charged", "first_charged") / (F.col("dated_count") - 1),
         ),
     )
 
@@ -232,7 +236,8 @@ agg AS (
          any_value(g.bank_guess) AS bank_guess,
          count(*) FILTER (WHERE category_source = 'none') AS uncategorized_count,
          string_agg(DISTINCT account_key, ', ' ORDER BY account_key) AS account_keys,
-         arg_max(raw_description, (txn_date, txn_id)) AS example_raw_description
+         arg_max_null(raw_description, (txn_date IS NOT NULL, coalesce(txn_date, DATE '0001-01-01'), txn_id))
+           AS example_raw_description
   FROM f LEFT JOIN guess g ON g.clean_description IS NOT DISTINCT FROM f.clean_description
   GROUP BY f.clean_description
 )
