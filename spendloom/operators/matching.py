@@ -66,3 +66,4 @@ def best_like_match(
         F.min_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in payload]), F.col("_rank")).alias("_best")
     )
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.operators.lookup import join_back
 from spendloom.operators.matching import best_like_match
 from spendloom.plans.staging import CANONICAL_SQL
 
@@ -56,7 +57,7 @@ def bank_matches(canonical: DataFrame, category_map: DataFrame) -> DataFrame:
 def categorize_rules(cleaned: DataFrame, merchant_rules: DataFrame) -> DataFrame:
     """One row per transaction with its winning rule (nulls when none matches)."""
     matches = rule_matches(cleaned, merchant_rules)
-    return cleaned.join(matches, "clean_description", "left").select(
+    return join_back(cleaned, matches, ["clean_description"]).select(
         "txn_id", "matched_pattern", "rule_merchant_name", "rule_category"
     )
 
@@ -64,7 +65,7 @@ def categorize_rules(cleaned: DataFrame, merchant_rules: DataFrame) -> DataFrame
 def categorize_bank(canonical: DataFrame, category_map: DataFrame) -> DataFrame:
     """One row per transaction with the category its bank label maps to (or null)."""
     matches = bank_matches(canonical, category_map)
-    return canonical.join(matches, ["institution", "bank_category"], "left").select(
+    return join_back(canonical, matches, ["institution", "bank_category"]).select(
         "txn_id", "bank_mapped_category"
     )
 
@@ -75,9 +76,8 @@ def categorize(cleaned: DataFrame, merchant_rules: DataFrame, category_map: Data
     Both matchers run on distinct keys; their small results join back to the
     rows, so the row side is never compared with a pattern.
     """
-    rows = cleaned.join(rule_matches(cleaned, merchant_rules), "clean_description", "left").join(
-        bank_matches(cleaned, category_map), ["institution", "bank_category"], "left"
-    )
+    rows = join_back(cleaned, rule_matches(cleaned, merchant_rules), ["clean_description"])
+    rows = join_back(rows, bank_matches(cleaned, category_map), ["institution", "bank_category"])
     return rows.select(
         "txn_id", "account_key", "institution", "txn_date", "raw_description",
         "clean_description", "amount", "matched_pattern",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators import transfers as tr
+from spendloom.operators.lookup import join_back
 from spendloom.plans.categorize import CATEGORIZED_SQL
 
 FACT_COLUMNS = [
@@ -37,8 +38,9 @@ def fact_transactions(
 ) -> DataFrame:
     """One row per categorised transaction; lookups are left joins, nothing is dropped.
 
-    accounts and categories are dimension tables: AQE broadcasts them when
-    their runtime size is small and shuffles otherwise.  One row per key is
+    Each lookup (accounts, categories, transfer matches) is written once and
+    counted; small ones are broadcast so the fact rows never shuffle, large
+    ones are shuffle-joined.  One row per key is
     kept (the smallest), so a duplicated dimension key never multiplies facts.
     """
     acc = accounts.groupBy("account_key").agg(
@@ -48,11 +50,9 @@ def fact_transactions(
         F.min(F.struct("category_group", "is_essential", "is_spend")).alias("k")
     ).select("category", "k.category_group", "k.is_essential", "k.is_spend")
     matched = pairs.select("txn_id", F.col("matched_txn_id").alias("transfer_matched_txn_id"))
-    rows = (
-        categorized.join(acc, "account_key", "left")
-        .join(cats, "category", "left")
-        .join(matched, "txn_id", "left")
-    )
+    rows = join_back(categorized, acc, ["account_key"])
+    rows = join_back(rows, cats, ["category"])
+    rows = join_back(rows, matched, ["txn_id"])
     return rows.select(
         "txn_id",
         "txn_date",

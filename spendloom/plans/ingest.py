@@ -21,7 +21,7 @@ from spendloom.plans import build as bld
 from spendloom.sources import statements as st
 from spendloom.sources.statements import STATEMENTS_SQL
 from spendloom.sources.layouts import BY_NAME, LAYOUTS, METADATA_COLUMNS, raw_columns, raw_schema
-from spendloom.session import new_run_dir
+from spendloom.session import new_run_dir, shared_dir
 from spendloom.tables import Ledger
 
 RETURNED = ["layout", "txn_hash", "account_key", "occurrence_n", "amount"]
@@ -31,15 +31,20 @@ class IngestRejected(RuntimeError):
     """A strict load found statements or rows it cannot take; nothing was written."""
 
 
-def checked_rows(statement_files: DataFrame) -> DataFrame:
-    """Records with non-empty amounts, their canonical amount and validity flags."""
-    rows = st.parsed_records(statement_files).where(F.coalesce(F.col("amount_text"), F.lit("")) != "")
+def checked_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Records with non-empty amounts, their canonical amount and validity flags.
+
+    ``records`` (from ``parsed_records``) may be passed when it is already
+    materialised, so several summaries share one parse of the files.
+    """
+    rows = records if records is not None else st.parsed_records(statement_files)
+    rows = rows.where(F.coalesce(F.col("amount_text"), F.lit("")) != "")
     return st.with_date_check(st.with_amount(rows))
 
 
-def hashed_rows(statement_files: DataFrame) -> DataFrame:
+def hashed_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Rows with a valid amount, numbered within their file and keyed by content hash."""
-    rows = checked_rows(statement_files).where(F.col("valid"))
+    rows = checked_rows(statement_files, records).where(F.col("valid"))
     rows = with_occurrence(rows, ["date_text", "description", "amount"])
     return rows.withColumn(
         "txn_hash", content_hash(["account_key", "date_text", "description", "amount", "occurrence_n"])
@@ -175,16 +180,18 @@ def new_files(statement_files: DataFrame, loaded: DataFrame, built_at: str = "20
 
 def ingest_summary(statement_files: DataFrame, current: Ledger) -> DataFrame:
     """Per statement file: layout, status and record counts of one non-strict load."""
+    shared_dir(statement_files.sparkSession)
     files = st.with_layout(statement_files).select("path", "rel_path", "layout")
     drift = st.schema_drift(statement_files).select("path").distinct().withColumn("_drift", F.lit(True))
-    recs = st.parsed_records(statement_files)
+    # the files are parsed once; every count below reads the written records
+    recs = st.parsed_records(statement_files).drop("_fields", "_cols").checkpoint()
     per_file = recs.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.coalesce(F.col("amount_text"), F.lit("")) == "").alias("dropped"),
     )
-    checked = checked_rows(statement_files)
+    checked = checked_rows(statement_files, recs)
     bad = checked.where(~F.col("valid") | ~F.col("date_ok")).groupBy("path").agg(F.count(F.lit(1)).alias("bad"))
-    hashes = hashed_rows(statement_files).where(F.col("date_ok")).select("path", "txn_hash").distinct()
+    hashes = hashed_rows(statement_files, recs).where(F.col("date_ok")).select("path", "txn_hash").distinct()
     existing = (
         current.raw_checking.select("txn_hash")
         .unionByName(current.raw_card.select("txn_hash"))
