@@ -31,21 +31,22 @@ from spendloom.tables import RAW_TABLES, SEED_TABLES, Ledger, read_table, table_
 _BUILDS: dict[tuple, Build] = {}
 
 
-def _fingerprint(tables_dir: str) -> tuple:
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Modification time and size of every input table, so changed tables get a new build."""
     stamp = []
     for name in RAW_TABLES + SEED_TABLES:
-        path = table_path(tables_dir, name)
-        try:
-            st = os.stat(path)
-            stamp.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
+        fs, path = pub.hadoop_path(spark, table_path(tables_dir, name))
+        if fs.exists(path):
+            status = fs.getFileStatus(path)
+            stamp.append((name, status.getModificationTime(), status.getLen()))
+        else:
             stamp.append((name, None, None))
     return tuple(stamp)
 
 
 def ledger_build(spark: SparkSession, tables_dir: str) -> Build:
     """The session's build for ``tables_dir`` (made on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _fingerprint(tables_dir))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _fingerprint(spark, tables_dir))
     build = _BUILDS.get(key)
     if build is None:
         build = Build(spark, Ledger.read(spark, tables_dir))

@@ -19,10 +19,12 @@ from spendloom.session import shared_dir
 BROADCAST_LOOKUP_LIMIT = 250_000
 
 
-def join_back(rows: DataFrame, matches: DataFrame, on: Sequence[str], limit: int = BROADCAST_LOOKUP_LIMIT) -> DataFrame:
-    """Left-join ``matches`` (unique on ``on``) to ``rows``; rows without a match keep nulls."""
+def join_back(
+    rows: DataFrame, matches: DataFrame, on: Sequence[str], limit: int = BROADCAST_LOOKUP_LIMIT, how: str = "left"
+) -> DataFrame:
+    """Join ``matches`` to ``rows`` on ``on`` (left by default: rows without a match keep nulls)."""
     shared_dir(rows.sparkSession)
     matches = matches.checkpoint()
     if matches.count() <= limit:
         matches = F.broadcast(matches)
-    return rows.join(matches, list(on), "left")
+    return rows.join(matches, list(on), how)

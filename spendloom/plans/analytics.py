@@ -626,10 +626,14 @@ def transfer_pairs_rounds(candidates: DataFrame) -> DataFrame:
 
 
 def account_links(canonical: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Households: accounts joined transitively by transfer pairs, keyed by their smallest account."""
+    """Households: accounts joined transitively by transfer pairs, keyed by their smallest account.
+
+    ``canonical`` holds categorised rows (txn_id, account_key, category); every account is a node.
+    """
     from spendloom.operators.components import connected_components
 
-    owner = canonical.select("txn_id", "account_key")
+    # only Transfer rows can be paired, so only they are looked up
+    owner = canonical.where(F.col("category") == "Transfer").select("txn_id", "account_key")
     edges = (
         pairs.join(owner, "txn_id")
         .select("matched_txn_id", F.col("account_key").alias("src"))

@@ -21,6 +21,11 @@ from spendloom.plans import staging
 from spendloom.session import new_run_dir
 from spendloom.tables import Ledger
 
+def fact_partitions(spark: SparkSession) -> int:
+    """Write tasks for the fact table: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 MART_NAMES = ("monthly_spend", "merchant_dim", "subscriptions", "uncategorized_todo")
 
 
@@ -78,7 +83,9 @@ class Build:
         rows = fct.fact_transactions(
             self.categorized_full, self.transfer_pairs, self.ledger.accounts, self.ledger.categories
         )
-        written = write_table(rows, self.path("fact_transactions"), partition_by="txn_month")
+        # range partitions on (month, id): balanced tasks, each writing files for one or two months
+        spread = rows.repartitionByRange(fact_partitions(self.spark), "txn_month", "txn_id")
+        written = write_table(spread, self.path("fact_transactions"), partition_by="txn_month")
         return written.select(*fct.FACT_COLUMNS)
 
     def mart(self, name: str) -> DataFrame:

@@ -79,8 +79,13 @@ def recurring_groups(fact: DataFrame, keys=("account_key", "merchant_name")) ->
             .alias("max_gap"),
         )
     )
+    # null merchant names form a group too, so the keys are compared null-safe
+    gaps = gaps.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "min_gap", "max_gap")
+    joined = stats.join(gaps, [stats[k].eqNullSafe(gaps[f"_g_{k}"]) for k in keys], "left").drop(
+        *[f"_g_{k}" for k in keys]
+    )
     # the gaps between consecutive dated charges sum to last - first
-    return stats.join(gaps, keys, "left").withColumn(
+    return joined.withColumn(
         "mean_gap",
         F.when(
             F.col("dated_count") > 1,
@@ -267,7 +272,9 @@ def subscription_price_change(fact: DataFrame, min_charges: int = 3, min_gap: in
         F.max(F.when(F.col("_rn") == 1, F.col("txn_date"))).alias("latest_date"),
         F.max(F.when(F.col("_rn") == 2, F.col("charge"))).alias("previous_amount"),
     )
-    changed = pairs.join(g, ["account_key", "merchant_name"], "left_semi").where(
+    g = g.select(F.col("account_key").alias("_a"), F.col("merchant_name").alias("_m"))
+    same = pairs["account_key"].eqNullSafe(g["_a"]) & pairs["merchant_name"].eqNullSafe(g["_m"])
+    changed = pairs.join(g, same, "left_semi").where(
         F.col("previous_amount").isNotNull() & (F.col("latest_amount") != F.col("previous_amount"))
     )
     return changed.select(
