@@ -52,7 +52,10 @@ def predict(docs: DataFrame, weights: DataFrame, constants: DataFrame) -> DataFr
     with it; a document sharing none gets the label with the best constant.
     """
     exploded = docs.select("doc_id", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token"))
-    matched = exploded.join(weights, "token").groupBy("doc_id", "n_tokens", "label").agg(F.sum("boost").alias("boost"))
+    # exact decimal sums: the same inputs give the same scores whatever the task order
+    matched = exploded.join(weights, "token").groupBy("doc_id", "n_tokens", "label").agg(
+        F.sum(F.col("boost").cast("decimal(38,18)")).cast("double").alias("boost")
+    )
     scored = matched.join(F.broadcast(constants), "label").select(
         "doc_id", "label",
         (F.col("log_prior") + F.col("n_tokens") * F.col("unseen") + F.col("boost")).alias("score"),
@@ -61,7 +64,10 @@ def predict(docs: DataFrame, weights: DataFrame, constants: DataFrame) -> DataFr
     probs = scored.select(
         "doc_id", "label", "score",
         (F.exp(F.col("score") - F.max("score").over(w))).alias("_e"),
-    ).select("doc_id", "label", "score", (F.col("_e") / F.sum("_e").over(w)).alias("confidence"))
+    ).select(
+        "doc_id", "label", "score",
+        (F.col("_e") / F.sum(F.col("_e").cast("decimal(38,18)")).over(w).cast("double")).alias("confidence"),
+    )
     best = probs.groupBy("doc_id").agg(F.max_by(F.struct("label", "confidence"), F.struct("score", "label")).alias("b"))
     fallback = constants.orderBy(F.col("log_prior").desc(), F.col("label")).first()
     fallback_label = fallback.label if fallback else None
