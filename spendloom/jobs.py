@@ -461,7 +461,7 @@ def subscription_price_change(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def transfer_pairs_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.transfer_pairs_rounds(ledger_build(spark, tables_dir).transfer_candidates)
+    return an.transfer_pairs_rounds(ledger_build(spark, tables_dir).categorized_full)
 
 
 def account_links(spark: SparkSession, tables_dir: str) -> DataFrame:

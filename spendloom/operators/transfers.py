@@ -7,14 +7,16 @@ bins are ``max_days + 1`` days wide, so two dates at most ``max_days`` apart
 fall in the same or adjacent bins; each outflow is sent to its bin and both
 neighbours, each inflow only to its own, so every pair meets exactly once.
 
-Pairing is mutual first choice: each side's first choice is found with a
-grouped ``min`` over (day_gap, other id) -- an aggregation with map-side
-combine, not a window that gathers a hot key into one task.
+Pairing is mutual first choice.  Listing every candidate is quadratic in a
+busy (amount, bin), so pairing does not go through the candidate list: each
+side's first choice is found by probing the dates around it against a
+per-(amount, date) summary of the two smallest ids on different accounts,
+which is exact and linear in the rows (see ``first_choices``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.session import shared_dir
@@ -82,6 +84,89 @@ def transfer_pairs(candidates: DataFrame) -> DataFrame:
     return both_directions(mutual_first(candidates))
 
 
+def _best_per_date(targets: DataFrame) -> DataFrame:
+    """Per (amount, date): the two smallest ids among targets, on two different accounts.
+
+    Whatever account a seeker has, its best target on that date is one of
+    these two (the smallest, or the smallest on another account).  The
+    per-account minimum is a map-side combined aggregation and the top-2 a
+    row_number filter that Spark limits per task before the shuffle, so a
+    date with a third of all rows sends two rows per task.
+    """
+    per_account = targets.groupBy("key_amount", "date", "account").agg(F.min("txn_id").alias("txn_id"))
+    w = Window.partitionBy("key_amount", "date").orderBy("txn_id")
+    return per_account.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2).drop("_rn")
+
+
+def first_choices(seekers: DataFrame, targets: DataFrame, max_days: int) -> DataFrame:
+    """For every seeker, its first choice among targets: same key_amount, other account,
+    at most ``max_days`` apart, smallest (day gap, target id).  Returns (seeker_id, target_id).
+
+    Each seeker probes the 2 * max_days + 1 dates around its own against the
+    per-date summary, so the work is linear in the rows, however many
+    targets share an amount and a day.
+    """
+    best = _best_per_date(targets).select(
+        "key_amount", F.col("date").alias("_t_date"), F.col("account").alias("_t_account"),
+        F.col("txn_id").alias("target_id"),
+    )
+    probes = seekers.select(
+        F.col("txn_id").alias("seeker_id"), "account", "key_amount",
+        F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))).alias("_offset"), "date",
+    ).select("seeker_id", "account", "key_amount", F.date_add("date", F.col("_offset")).alias("_t_date"),
+             F.abs("_offset").alias("day_gap"))
+    hits = probes.join(best, ["key_amount", "_t_date"], "inner").where(F.col("account") != F.col("_t_account"))
+    return hits.groupBy("seeker_id").agg(F.min(F.struct("day_gap", "target_id")).alias("c")).select(
+        "seeker_id", F.col("c.target_id").alias("target_id")
+    )
+
+
+def _sides(transfers: DataFrame):
+    rows = transfers.select("txn_id", F.col("account_key").alias("account"), F.col("txn_date").alias("date"), "amount")
+    out = rows.where(F.col("amount") < 0).select("txn_id", "account", "date", (-F.col("amount")).alias("key_amount"))
+    inflow = rows.where(F.col("amount") > 0).select("txn_id", "account", "date", F.col("amount").alias("key_amount"))
+    return out, inflow
+
+
+def mutual_first_rows(out: DataFrame, inflow: DataFrame, max_days: int) -> DataFrame:
+    """Mutual first choices between outflow and inflow rows, without listing all candidates."""
+    out_first = first_choices(out, inflow, max_days).select(
+        F.col("seeker_id").alias("outflow_txn_id"), F.col("target_id").alias("inflow_txn_id")
+    )
+    in_first = first_choices(inflow, out, max_days).select(
+        F.col("seeker_id").alias("inflow_txn_id"), F.col("target_id").alias("outflow_txn_id")
+    )
+    return out_first.join(in_first, ["outflow_txn_id", "inflow_txn_id"], "inner")
+
+
+def pair_transfers(transfers: DataFrame, max_days: int = 5) -> DataFrame:
+    """Transfer pairs (both directions) straight from Transfer rows (txn_id, account_key, txn_date, amount)."""
+    out, inflow = _sides(transfers)
+    return both_directions(mutual_first_rows(out, inflow, max_days))
+
+
+def pair_transfer_rounds(transfers: DataFrame, max_days: int = 5, max_rounds: int = 1000) -> DataFrame:
+    """Repeated mutual-first pairing among unpaired rows until a round adds no pair."""
+    spark = transfers.sparkSession
+    shared_dir(spark)
+    out, inflow = _sides(transfers)
+    out, inflow = out.checkpoint(), inflow.checkpoint()
+    found = []
+    for round_no in range(1, max_rounds + 1):
+        pairs = mutual_first_rows(out, inflow, max_days).checkpoint()
+        if pairs.isEmpty():
+            break
+        found.append(pairs.withColumn("round", F.lit(round_no)))
+        out = out.join(pairs.select(F.col("outflow_txn_id").alias("txn_id")), "txn_id", "left_anti").checkpoint()
+        inflow = inflow.join(pairs.select(F.col("inflow_txn_id").alias("txn_id")), "txn_id", "left_anti").checkpoint()
+    if not found:
+        return spark.createDataFrame([], "outflow_txn_id string, inflow_txn_id string, round int")
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result.select("outflow_txn_id", "inflow_txn_id", F.col("round").cast("int"))
+
+
 def pair_rounds(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Repeat mutual-first pairing among still unpaired candidates until no pair forms.
 

@@ -619,10 +619,12 @@ def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def transfer_pairs_rounds(candidates: DataFrame) -> DataFrame:
-    from spendloom.operators.transfers import pair_rounds
+def transfer_pairs_rounds(categorized: DataFrame, max_days: int = 5) -> DataFrame:
+    """Mutual-first pairing repeated over still unpaired Transfer rows until no pair forms."""
+    from spendloom.operators.transfers import pair_transfer_rounds
+    from spendloom.plans.fact import transfer_rows
 
-    return pair_rounds(candidates)
+    return pair_transfer_rounds(transfer_rows(categorized), max_days)
 
 
 def account_links(canonical: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -74,9 +74,8 @@ class Build:
 
     @cached_property
     def transfer_pairs(self) -> DataFrame:
-        from spendloom.operators.transfers import transfer_pairs
-
-        return write_table(transfer_pairs(self.transfer_candidates), self.path("transfer_pairs"))
+        pairs = fct.transfer_pairs(self.categorized_full, self.max_days)
+        return write_table(pairs, self.path("transfer_pairs"))
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -30,7 +30,7 @@ def transfer_candidates(categorized: DataFrame, max_days: int = 5) -> DataFrame:
 
 
 def transfer_pairs(categorized: DataFrame, max_days: int = 5) -> DataFrame:
-    return tr.transfer_pairs(transfer_candidates(categorized, max_days))
+    return tr.pair_transfers(transfer_rows(categorized), max_days)
 
 
 def fact_transactions(

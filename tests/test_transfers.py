@@ -54,6 +54,8 @@ def test_mutual_first_one_round_and_rounds(spark):
     assert pairs == {("o1", "i1"), ("i1", "o1"), ("o3", "i3"), ("i3", "o3")}
     rounds = {(r.outflow_txn_id, r.inflow_txn_id, r.round) for r in tr.pair_rounds(cands).collect()}
     assert rounds == {("o1", "i1", 1), ("o3", "i3", 1), ("o2", "i2", 2)}
+    direct = {(r.txn_id, r.matched_txn_id) for r in tr.pair_transfers(frame(spark, rows)).collect()}
+    assert direct == pairs
 
 
 def test_pairs_are_symmetric_and_one_to_one(spark, tiny_dir):
@@ -63,3 +65,27 @@ def test_pairs_are_symmetric_and_one_to_one(spark, tiny_dir):
     assert pairs.groupBy("txn_id").count().where(F.col("count") > 1).count() == 0
     back = pairs.select(F.col("matched_txn_id").alias("txn_id"), F.col("txn_id").alias("matched_txn_id"))
     assert pairs.exceptAll(back).count() == 0
+
+
+def random_transfers(spark, seed, n=500):
+    rng = random.Random(seed)
+    base = dt.date(2025, 1, 1)
+    rows = []
+    for k in range(n):
+        amount = rng.choice([500, 500, 500, 500, 25, rng.randint(1, 200)])
+        rows.append((f"t{k:04d}", f"a{rng.randint(0, 4)}", base + dt.timedelta(days=rng.randint(0, 40)),
+                     amount * rng.choice([-1, 1])))
+    return frame(spark, rows)
+
+
+def test_linear_pairing_equals_candidate_pairing(spark):
+    for seed in (1, 2):
+        rows = random_transfers(spark, seed)
+        via_candidates = tr.transfer_pairs(tr.transfer_candidates(rows))
+        direct = tr.pair_transfers(rows)
+        assert direct.count() == via_candidates.count()
+        assert direct.exceptAll(via_candidates).count() == 0
+        rounds_direct = tr.pair_transfer_rounds(rows)
+        rounds_candidates = tr.pair_rounds(tr.transfer_candidates(rows))
+        assert rounds_direct.exceptAll(rounds_candidates).count() == 0
+        assert rounds_candidates.exceptAll(rounds_direct).count() == 0
