@@ -1,9 +1,10 @@
 """Lookups: joining a keyed table (matches, a dimension) back to many rows.
 
-The keyed side is written once (checkpoint) and counted.  Below a bound it
-is broadcast, so the row side is never shuffled; above it both sides
-shuffle on the key and AQE splits hot keys across tasks.  The bound is a
-row count, checked on the data, not a guess from file sizes.
+The keyed side is written once to the shared folder and counted from the
+written files.  Below a bound it is broadcast, so the row side is never
+shuffled; above it both sides shuffle on the key and AQE splits hot keys
+across tasks.  The bound is a row count, checked on the data.  Writing (not
+``checkpoint()``, which computes its input twice) also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.session import shared_dir
+from spendloom.session import new_run_dir
 
 # Keyed tables up to this many rows are broadcast to the rows.
 BROADCAST_LOOKUP_LIMIT = 250_000
@@ -23,8 +24,10 @@ def join_back(
     rows: DataFrame, matches: DataFrame, on: Sequence[str], limit: int = BROADCAST_LOOKUP_LIMIT, how: str = "left"
 ) -> DataFrame:
     """Join ``matches`` to ``rows`` on ``on`` (left by default: rows without a match keep nulls)."""
-    shared_dir(rows.sparkSession)
-    matches = matches.checkpoint()
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "lookup")
+    matches.write.parquet(path)
+    matches = spark.read.parquet(path)
     if matches.count() <= limit:
         matches = F.broadcast(matches)
     return rows.join(matches, list(on), how)

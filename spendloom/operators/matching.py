@@ -8,8 +8,9 @@ keep it cheap at scale:
 * each pattern is bucketed by its first literal character and each text is
   sent to its own first character's bucket and to the wildcard bucket, so the
   join is an equi-join plus a residual LIKE, not a nested loop;
-* the pattern side is broadcast only after counting it against a bound;
-  above the bound it is shuffled like any equi-join (AQE splits hot buckets).
+* the pattern side is broadcast when the planner's size estimate for it is
+  below ``spark.sql.autoBroadcastJoinThreshold`` (rule tables are small);
+  above it the join is shuffled like any equi-join (AQE splits hot buckets).
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.text import like_ignore_case, like_key
 
-# Pattern tables up to this many rows are broadcast to every task.
-BROADCAST_PATTERN_LIMIT = 20_000
 
 
 def best_like_match(
@@ -33,7 +32,6 @@ def best_like_match(
     order: Sequence[Column],
     payload: Sequence[str],
     on: Sequence[str] = (),
-    broadcast_limit: int = BROADCAST_PATTERN_LIMIT,
 ) -> DataFrame:
     """For each distinct (on..., text) that some pattern matches, the best pattern row.
 
@@ -54,8 +52,6 @@ def best_like_match(
         F.struct(*order).alias("_rank"),
         like_key(F.col(pattern_col)).alias("_pbucket"),
     ).where(F.col(f"_r_{pattern_col}").isNotNull())
-    if pat.count() <= broadcast_limit:
-        pat = F.broadcast(pat)
     cond = [F.col(c) == F.col(f"_p_{c}") for c in on]
     cond += [
         F.col("_bucket") == F.col("_pbucket"),

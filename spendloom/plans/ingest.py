@@ -59,8 +59,8 @@ def txn_hash(statement_files: DataFrame) -> DataFrame:
     return hashed_rows(statement_files).select("source_file", "source_line", "account_key", "txn_hash")
 
 
-def quarantine_bad_rows(statement_files: DataFrame) -> DataFrame:
-    rows = checked_rows(statement_files).where(~F.col("valid") | ~F.col("date_ok"))
+def quarantine_bad_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    rows = checked_rows(statement_files, records).where(~F.col("valid") | ~F.col("date_ok"))
     reason = F.concat_ws(
         ",", F.when(~F.col("valid"), F.lit("amount")), F.when(~F.col("date_ok"), F.lit("date"))
     )
@@ -68,11 +68,15 @@ def quarantine_bad_rows(statement_files: DataFrame) -> DataFrame:
 
 
 def incoming_raw(
-    statement_files: DataFrame, layout_name: str, extracted_at: dt.datetime, require_date: bool = True
+    statement_files: DataFrame,
+    layout_name: str,
+    extracted_at: dt.datetime,
+    require_date: bool = True,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Good rows of one layout shaped as its raw table (amount in canonical form)."""
     layout = BY_NAME[layout_name]
-    rows = hashed_rows(statement_files).where(F.col("layout") == layout_name)
+    rows = hashed_rows(statement_files, records).where(F.col("layout") == layout_name)
     if require_date:
         rows = rows.where(F.col("date_ok"))
     values = [
@@ -130,20 +134,23 @@ def ingest_statements(
             raise IngestRejected(f"statements rejected, nothing written: {listed}")
     out_dir = out_dir or new_run_dir(spark, "raw")
     stamp = extracted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # parse every file once; the three layouts and the quarantine read the written records
+    shared_dir(spark)
+    records = st.parsed_records(statement_files).checkpoint()
     tables = {}
     for layout in LAYOUTS:
         existing = getattr(current, layout.table)
         existing = existing.select(*[
             F.col(c) if c in existing.columns else F.lit(None).cast("string").alias(c) for c in raw_columns(layout)
         ])
-        merged = merge_dedup(existing, incoming_raw(statement_files, layout.name, stamp))
+        merged = merge_dedup(existing, incoming_raw(statement_files, layout.name, stamp, records=records))
         tables[layout.table] = bld.write_table(
             merged.select(*raw_columns(layout)), os.path.join(out_dir, layout.table), mode=mode
         )
     quarantine = None
     if not strict:
         quarantine = bld.write_table(
-            quarantine_bad_rows(statement_files), os.path.join(out_dir, "quarantine"), mode=mode
+            quarantine_bad_rows(statement_files, records), os.path.join(out_dir, "quarantine"), mode=mode
         )
     new_ledger = current.with_(**tables)
     returned = None
