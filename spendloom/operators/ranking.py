@@ -1,10 +1,11 @@
 """Global 1-based ranking without gathering all rows into one task.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row to a
-single task.  Here the rows are range-sorted across partitions, written once
-(checkpoint) so both passes see the same order, and each row's rank is its
-index within its partition plus the number of rows in earlier partitions.
-Only one count per partition travels to the driver side of the plan.
+single task.  Here the rows are range-sorted across partitions and each row
+keeps its partition number and index within the partition as columns; the
+result is written once to the shared folder, so both passes read the same
+numbers.  A row's rank is its index plus the number of rows in earlier
+partitions (one small count per partition, broadcast back).
 """
 
 from __future__ import annotations
@@ -14,18 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.session import shared_dir
+from spendloom.session import new_run_dir
 
 
 def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank_no") -> DataFrame:
     """``df`` with a column ``name`` = 1-based position in ``order`` (ties broken by ``order`` only)."""
-    shared_dir(df.sparkSession)
-    sorted_rows = (
+    spark = df.sparkSession
+    path = new_run_dir(spark, "ranked")
+    (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint()
+        .write.parquet(path)
     )
+    sorted_rows = spark.read.parquet(path)
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
