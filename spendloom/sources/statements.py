@@ -32,6 +32,22 @@ RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
+def read_statement_folder(spark, folder: str) -> DataFrame:
+    """The statements folder as a table: path, modified_at, size_bytes, content (UTF-8 text).
+
+    Every file below ``folder`` (any depth, any extension) is one row; the
+    parsing jobs decide which are statements.  Reading is split across tasks
+    by file, like any file source.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
+        F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
+
+
 def discover_files(statement_files: DataFrame) -> DataFrame:
     """Statement files (``.csv`` in any case) with the account taken from the parent folder."""
     parts = F.split(F.col("path"), "/")

@@ -135,3 +135,15 @@ def test_merge_is_idempotent_and_incoming_wins(spark):
     cols = ("layout", "txn_hash", "account_key", "occurrence_n", "amount")
     assert rows_of(first.merged, *cols) == rows_of(again.merged, *cols)
     assert first.merged.count() == 2
+
+
+def test_statement_folder_on_disk(spark, tmp_path):
+    # made-up exports written to a temporary folder
+    (tmp_path / "amx").mkdir()
+    (tmp_path / "amx" / "jan.csv").write_text(AMEX_BASIC + "\n01/02/2025,SHOP,1.5\n", encoding="utf-8")
+    (tmp_path / "amx" / "notes.txt").write_text("nothing here", encoding="utf-8")
+    files = st.read_statement_folder(spark, str(tmp_path))
+    assert files.count() == 2
+    listed = st.discover_files(files).collect()
+    assert [(r.rel_path, r.account_key, r.size) for r in listed] == [("amx/jan.csv", "amx", 44)]
+    assert rows_of(st.normalize_amount(files), "amount") == [("1.50",)]
