@@ -20,7 +20,7 @@ from spendloom.operators.keys import content_hash, upsert, with_occurrence
 from spendloom.plans import build as bld
 from spendloom.sources import statements as st
 from spendloom.sources.statements import STATEMENTS_SQL
-from spendloom.sources.layouts import BY_NAME, LAYOUTS, METADATA_COLUMNS, raw_columns, raw_schema
+from spendloom.sources.layouts import BY_NAME, LAYOUTS, raw_columns, raw_schema
 from spendloom.session import new_run_dir, shared_dir
 from spendloom.tables import Ledger
 
@@ -296,12 +296,6 @@ def same_day_repeats(ledger: Ledger) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-__all__ = [
-    "IngestRejected", "ingest_statements", "merge_dedup", "quarantine_bad_rows", "hashed_rows",
-    "occurrence_number", "txn_hash", "loaded_sources", "new_files", "ingest_summary", "late_rows",
-    "duplicate_exports", "same_day_repeats", "empty_raw", "METADATA_COLUMNS",
-]
-
 
 # Reference SQL (DuckDB) for the load queries, over the raw tables and statement_files views.
 
