@@ -720,3 +720,17 @@ SELECT c.account_key, n.account_name, count(*) AS "rows", min(txn_date) AS first
 FROM canonical c LEFT JOIN gaps g ON g.account_key = c.account_key LEFT JOIN names n ON n.account_key = c.account_key
 GROUP BY c.account_key, n.account_name
 """
+
+
+TODO_VIEWS = ("all", "no_guess", "guessed")
+
+
+def todo_view(todo: DataFrame, view: str = "all") -> DataFrame:
+    """The to-do list narrowed for review: descriptions without a bank guess, with one, or all."""
+    if view not in TODO_VIEWS:
+        raise ValueError(f"view must be one of {TODO_VIEWS}")
+    if view == "no_guess":
+        return todo.where(F.col("bank_guess").isNull())
+    if view == "guessed":
+        return todo.where(F.col("bank_guess").isNotNull())
+    return todo

@@ -78,3 +78,13 @@ def test_marts_sum_to_fact(spark, tiny_dir):
     total = fact.where("is_spend").agg(F.sum("spend_amount")).first()[0]
     assert jobs.monthly_spend(spark, tiny_dir).agg(F.sum("spend")).first()[0] == total
     assert jobs.spend_by_merchant(spark, tiny_dir).agg(F.sum("spent")).first()[0] == total
+
+
+def test_todo_views_split_the_list(spark, tiny_dir):
+    from spendloom import jobs
+
+    todo = jobs.uncategorized_todo(spark, tiny_dir)
+    parts = [an.todo_view(todo, v).count() for v in ("no_guess", "guessed")]
+    assert sum(parts) == an.todo_view(todo).count() == todo.count()
+    first_guessed = an.todo_view(todo, "guessed").agg({"rank_no": "min"}).first()[0]
+    assert first_guessed is None or first_guessed > parts[0]
