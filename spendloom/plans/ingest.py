@@ -93,7 +93,7 @@ def merge_dedup(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return upsert(existing, incoming, "txn_hash", ["source_file", "source_line"])
 
 
-def problems(statement_files: DataFrame) -> DataFrame:
+def problems(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """What a strict load refuses: unknown headers, undeclared columns, unreadable rows."""
     files = st.with_layout(statement_files)
     unknown = files.where(F.col("layout").isNull()).select(
@@ -102,7 +102,7 @@ def problems(statement_files: DataFrame) -> DataFrame:
     drift = st.schema_drift(statement_files).select(
         "path", F.lit("drift").alias("problem"), F.concat_ws(".", "layout", "column_name").alias("detail")
     )
-    bad = quarantine_bad_rows(statement_files).select(
+    bad = quarantine_bad_rows(statement_files, records).select(
         F.col("source_file").alias("path"), F.concat(F.lit("bad_"), F.col("reason")).alias("problem"),
         F.col("source_line").cast("string").alias("detail"),
     )
@@ -127,16 +127,16 @@ def ingest_statements(
     mode: str = "errorifexists",
 ) -> IngestResult:
     """Merge every statement file into the raw tables and write them as a new version."""
+    # parse every file once; the check, the three layouts and the quarantine read the written records
+    shared_dir(spark)
+    records = st.parsed_records(statement_files).checkpoint()
     if strict:
-        found = problems(statement_files).limit(20).collect()
+        found = problems(statement_files, records).limit(20).collect()
         if found:
             listed = "; ".join(f"{r.path}: {r.problem}{' ' + r.detail if r.detail else ''}" for r in found)
             raise IngestRejected(f"statements rejected, nothing written: {listed}")
     out_dir = out_dir or new_run_dir(spark, "raw")
     stamp = extracted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # parse every file once; the three layouts and the quarantine read the written records
-    shared_dir(spark)
-    records = st.parsed_records(statement_files).checkpoint()
     tables = {}
     for layout in LAYOUTS:
         existing = getattr(current, layout.table)
