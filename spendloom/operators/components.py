@@ -1,10 +1,12 @@
-"""Connected components of an undirected graph by min-label propagation.
+"""Connected components of an undirected graph by label spreading with jumps.
 
-Every node starts with its own id as label; each round a node takes the
-smallest label among itself and its neighbours.  A round is one join and one
-grouped ``min`` (map-side combined, so a huge component does not gather in
-one task); labels are checkpointed each round so the plan stays flat, and the
-loop stops when no label changes.  Rounds are bounded by the graph diameter.
+Every node starts with its own id as label.  In each round a node takes the
+smallest label among itself and its neighbours, and then the label that the
+node named by this label has.  The jump doubles the distance that a label
+covers, so a long chain needs few rounds.  A round is two joins and a grouped
+``min`` (map-side combined, so a huge component does not gather in one task).
+Labels are checkpointed, which keeps the plan flat, and the rounds go on until
+no label changes.
 """
 
 from __future__ import annotations
@@ -15,23 +17,26 @@ from pyspark.sql import functions as F
 from spendloom.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes: (id); edges: (src, dst).  Returns (id, component) with component = smallest id reached."""
     shared_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
         )
+        spread = labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
+        )
+        ahead = labels.select(F.col("id").alias("label"), F.col("label").alias("ahead"))
         updated = (
-            labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
+            spread.join(ahead, "label", "left")
+            .select("id", F.least("label", F.coalesce("ahead", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = not updated.where(F.col("label") != F.col("old")).isEmpty()
         labels = updated.select("id", "label")
-        if changed == 0:
-            break
     return labels.withColumnRenamed("label", "component")
