@@ -11,6 +11,9 @@ digits, in lower case.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ def seeds(texts: DataFrame, *keep: str, masks: tuple[str, ...] = MASKS) -> DataF
     The windows are built from exploded positions rather than by a function
     over the array: Spark compiles this into one loop, which copies no array.
     """
-    at = texts.select(*keep, "words", F.posexplode("words").alias("at", "_"))
+    at = texts.select(*{*keep, "words"}, F.posexplode("words").alias("at", "_"))
     picked = [[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"] for mask in masks]
     hashes = F.array(*[F.xxhash64(F.lit(number), *own) for number, own in enumerate(picked)])
     return at.where(F.col("at") <= F.size("words") - len(masks[0])).select(*keep, "at", F.explode(hashes).alias("hash"))
@@ -61,33 +64,27 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MAS
     Items shorter than the masks, null and empty texts match nothing.
     Rows with equal ids are reported once per item and place.
     """
-    items = benchmark.select("item_id", F.filter(words(F.col("text")), lambda w: w != "").alias("words")).distinct()
-    planted = seeds(items, "item_id", masks=masks).withColumnRenamed("at", "item_at")
-    planted = written(planted.distinct(), "benchmark-seeds")
-    small = planted.count() <= BROADCAST_SEEDS
-    if small:
-        planted = F.broadcast(planted)
-
-    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")  # equal only at worst: places are verified
-    texts = docs.select("doc_id", key.alias("key"), words(F.col("text")).alias("words"))
-    hits = (
-        seeds(texts, "key", masks=masks).join(planted, "hash")
-        .select("key", "item_id", (F.col("at") - F.col("item_at")).alias("word_at")).distinct()
-        .join(F.broadcast(items) if small else items, "item_id")
-        .groupBy("key").agg(F.collect_list(F.struct("item_id", "word_at", F.col("words").alias("item"))).alias("hits"))
-    )
-
-    def laid_over(hit: Column) -> Column:
-        """The hit with a 1 for each word of the item that the text has in its place, else 0."""
-        at = lambda i: hit["word_at"] + i
-        same = F.transform(hit["item"], lambda w, i: F.when(w == F.get("words", at(i)), 1).otherwise(0))
-        return F.struct(hit["item_id"].alias("item_id"), hit["word_at"].alias("word_at"), same.alias("same"))
-
-    compared = F.least(F.size("same"), F.lit(STRETCH))
+    items = written(benchmark.select("item_id", F.filter(words(F.col("text")), lambda w: w != "").alias("item")).distinct(), "benchmark-items")
+    named = items.select("item_id", F.col("item").alias("words"), F.size("item").alias("length"))
+    planted = written(seeds(named, "item_id", "length", masks=masks).withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
+
+    # The texts pass by a broadcast part of the seeds at a time (one for usual benchmarks), and only
+    # the words at a hit go on: no text is shuffled, and no array is copied for a window without a hit.
+    parts = math.ceil(planted.count() / BROADCAST_SEEDS)
+    found = []
+    for part in range(parts):
+        own = F.broadcast(planted.where(F.pmod("hash", F.lit(parts)) == part))
+        begin = F.col("at") - F.col("item_at")
+        piece = F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.col("length"))
+        found.append(seeds(texts, "doc_id", "words", masks=masks).join(own, "hash").select("doc_id", "item_id", begin.alias("word_at"), piece.alias("piece")))
+    if not found:
+        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, word_at int, matched int, compared int")
+    hits = reduce(DataFrame.union, found).distinct().join(items, "item_id")
+    same = F.transform("item", lambda w, i: F.when(w == F.get("piece", i + F.least("word_at", F.lit(0))), 1).otherwise(0))
     return (
-        texts.join(written(hits, "benchmark-hits"), "key")
-        .select("doc_id", F.explode(F.transform("hits", laid_over)).alias("hit")).select("doc_id", "hit.*")
-        .withColumn("compared", compared).withColumn("matched", best_stretch(F.col("same"), F.col("compared")))
+        hits.withColumn("same", same).withColumn("compared", F.least(F.size("same"), F.lit(STRETCH)))
+        .withColumn("matched", best_stretch(F.col("same"), F.col("compared")))
         .where(F.col("matched") >= LEAST_SIMILARITY * F.col("compared"))
         .select("doc_id", "item_id", "word_at", "matched", "compared").distinct()
     )
