@@ -30,9 +30,10 @@ from spendloom.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
+LEAST_RATED = 1 - 2 * (1 - SIMILARITY)  # texts less similar have no near copy in common
 SKETCHES = 16  # two texts with 80 % similarity share none with a chance of 1 in 5,000
 SKETCH_WINDOWS = 4
-ALL_PAIRS = 16  # groups up to this size are compared pair by pair
+ALL_PAIRS = 32  # groups up to this size are compared pair by pair; in each further round, 8 times this size
 
 
 def sketches(items: np.ndarray) -> np.ndarray:
@@ -59,40 +60,39 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """pairs: (a, b), texts: (doc_id, text).  Returns (a, b, similarity) of those with 60 % or more."""
-    least = 1 - 2 * (1 - SIMILARITY)
-
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, left in runs(batch["text_a"]):
                 part = batch.iloc[start : start + len(left)]
                 sides = [[labelled(windows(w, WORDS)) for w in word_hashes(t)] for t in (left, part["text_b"].tolist())]
-                found = [similarity(a, b, least) for a, b in zip(*sides)]
+                found = [similarity(a, b, LEAST_RATED) for a, b in zip(*sides)]
                 yield pd.DataFrame({"a": part["a"], "b": part["b"], "similarity": found})
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInPandas(align, "a long, b long, similarity double").where(F.col("similarity") >= least)
+    return joined.mapInPandas(align, "a long, b long, similarity double").where(F.col("similarity") >= LEAST_RATED)
 
 
 def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all near copies among ``members``: (sketch, doc_id)."""
-    links = None
+    """Links (src, dst) that connect all near copies among ``members``: (sketch, doc_id, windows: their number)."""
+    links, all_pairs = None, ALL_PAIRS
     order = F.struct(F.xxhash64("doc_id", "sketch"), "doc_id")
     while True:
         groups = members.groupBy("sketch").agg(F.count("*").alias("size"), F.min(order).getField("doc_id").alias("pivot")).where("size > 1")
         members = written(members.join(groups, "sketch"), "sketch-groups")
         if members.isEmpty():
             return links
-        small = members.where(F.col("size") <= ALL_PAIRS)
-        both = small.select("sketch", F.col("doc_id").alias("a")).join(small.select("sketch", F.col("doc_id").alias("b")), "sketch").where("a < b")
-        large = members.where((F.col("size") > ALL_PAIRS) & (F.col("doc_id") != F.col("pivot")))
-        pivoted = large.select("sketch", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "doc_id")
+        small = members.where(F.col("size") <= all_pairs)
+        side = lambda name: small.select("sketch", F.col("doc_id").alias(name), F.col("windows").alias(f"windows_{name}"))
+        both = side("a").join(side("b"), "sketch").where(f"a < b and least(windows_a, windows_b) >= {LEAST_RATED} * greatest(windows_a, windows_b)")
+        large = members.where((F.col("size") > all_pairs) & (F.col("doc_id") != F.col("pivot")))
+        pivoted = large.select("sketch", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "doc_id", "windows")
         compared = written(compare(both.select("a", "b").union(pivoted.select("a", "b")).distinct(), texts), "compared-texts")
         found = compared.where(F.col("similarity") >= SIMILARITY)
         links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
         if large.isEmpty():
             return links
-        rated = written(pivoted.join(compared, ["a", "b"], "left").select("sketch", "doc_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")), "rated-texts")
+        rated = written(pivoted.join(compared, ["a", "b"], "left").select("sketch", "doc_id", "windows", F.coalesce("similarity", F.lit(0.0)).alias("similarity")), "rated-texts")
         matched, others = rated.where(F.col("similarity") >= SIMILARITY), rated.where(F.col("similarity") < SIMILARITY)
         edge = others.where("similarity > 0").select("sketch", F.col("doc_id").alias("other"), F.col("similarity").alias("other_similarity"))
         across = (
@@ -100,7 +100,8 @@ def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         )
         links = links.union(written(compare(across, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "compared-across"))
-        members = others.select("sketch", "doc_id")
+        members = others.select("sketch", "doc_id", "windows")
+        all_pairs *= 8
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -122,12 +123,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
                 items = [labelled(windows(w, WORDS)) for w in word_hashes(texts)]
                 found = [sketches(x).view(np.int64) for x in items if len(x)]
                 ids = batch["doc_id"].iloc[start : start + len(texts)].to_numpy()[[len(x) > 0 for x in items]]
-                yield pd.DataFrame({"doc_id": np.repeat(ids, SKETCHES), "sketch": np.concatenate(found) if found else []})
+                sizes = np.repeat([len(x) for x in items if len(x)], SKETCHES)
+                yield pd.DataFrame({"doc_id": np.repeat(ids, SKETCHES), "windows": sizes, "sketch": np.concatenate(found) if found else []})
 
     originals = copies.where("doc_id = first").select("doc_id").distinct()
-    members = docs.where("doc_id is not null").mapInPandas(sketch, "doc_id long, sketch long").join(originals, "doc_id").distinct()
+    members = docs.where("doc_id is not null").mapInPandas(sketch, "doc_id long, windows int, sketch long").join(originals, "doc_id").distinct()
     members = written(members, "sketches")
-    shared = members.join(members.groupBy("sketch").count().where("count > 1"), "sketch").select("sketch", "doc_id")
+    shared = members.join(members.groupBy("sketch").count().where("count > 1"), "sketch").select("sketch", "doc_id", "windows")
     involved = shared.select("doc_id").distinct()
     texts = written(docs.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")), "sketched-texts")
     links = near_links(shared, texts)
