@@ -10,7 +10,8 @@ A group of texts with the same sketch is not compared pair by pair: all are
 compared with one pivot.  Those that match it are linked through it; the
 others are compared again among themselves.  One minus the similarity is a
 metric, so only texts with 60 % similarity to the pivot can be near copies of
-a text that matched, and just these are compared with them too.
+a text that matched, and just these are compared with them too, unless both
+are connected already.
 """
 
 from __future__ import annotations
@@ -76,6 +77,7 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all near copies among ``members``: (sketch, doc_id, windows: their number)."""
     links, all_pairs = None, ALL_PAIRS
+    members = members.withColumn("component", F.col("doc_id"))
     order = F.struct(F.xxhash64("doc_id", "sketch"), "doc_id")
     while True:
         groups = members.groupBy("sketch").agg(F.count("*").alias("size"), F.min(order).getField("doc_id").alias("pivot")).where("size > 1")
@@ -83,8 +85,8 @@ def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
         if members.isEmpty():
             return links
         small = members.where(F.col("size") <= all_pairs)
-        side = lambda name: small.select("sketch", F.col("doc_id").alias(name), F.col("windows").alias(f"windows_{name}"))
-        both = side("a").join(side("b"), "sketch").where(f"a < b and least(windows_a, windows_b) >= {LEAST_RATED} * greatest(windows_a, windows_b)")
+        side = lambda name: small.select("sketch", F.col("doc_id").alias(name), F.col("windows").alias(f"windows_{name}"), F.col("component").alias(f"component_{name}"))
+        both = side("a").join(side("b"), "sketch").where(f"a < b and component_a <> component_b and least(windows_a, windows_b) >= {LEAST_RATED} * greatest(windows_a, windows_b)")
         large = members.where((F.col("size") > all_pairs) & (F.col("doc_id") != F.col("pivot")))
         pivoted = large.select("sketch", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "doc_id", "windows")
         compared = written(compare(both.select("a", "b").union(pivoted.select("a", "b")).distinct(), texts), "compared-texts")
@@ -93,14 +95,17 @@ def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
         if large.isEmpty():
             return links
         rated = written(pivoted.join(compared, ["a", "b"], "left").select("sketch", "doc_id", "windows", F.coalesce("similarity", F.lit(0.0)).alias("similarity")), "rated-texts")
+        links = written(links.distinct(), "links-so-far")
+        components = connected_components(rated.select(F.col("doc_id").alias("id")).union(links.select("a")).union(links.select("b")), links.toDF("src", "dst"))
+        rated = written(rated.join(components.withColumnRenamed("id", "doc_id"), "doc_id"), "connected-texts")
         matched, others = rated.where(F.col("similarity") >= SIMILARITY), rated.where(F.col("similarity") < SIMILARITY)
-        edge = others.where("similarity > 0").select("sketch", F.col("doc_id").alias("other"), F.col("similarity").alias("other_similarity"))
+        edge = others.where("similarity > 0").select("sketch", F.col("doc_id").alias("other"), F.col("similarity").alias("other_similarity"), F.col("component").alias("other_component"))
         across = (
-            matched.join(edge, "sketch").where(F.col("similarity") <= F.col("other_similarity") + (1 - SIMILARITY) + 1e-9)
+            matched.join(edge, "sketch").where("component <> other_component").where(F.col("similarity") <= F.col("other_similarity") + (1 - SIMILARITY) + 1e-9)
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         )
         links = links.union(written(compare(across, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "compared-across"))
-        members = others.select("sketch", "doc_id", "windows")
+        members = others.select("sketch", "doc_id", "windows", "component")
         all_pairs *= 8
 
 
