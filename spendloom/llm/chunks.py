@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -17,6 +18,7 @@ import numpy as np
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 RUN_CHARS = 2_000_000
+AT_ONCE = 10_000  # chunks that a tokenizer gets at a time
 
 
 def runs(texts: Sequence[str | None]) -> Iterator[tuple[int, list[str]]]:
@@ -35,7 +37,7 @@ def runs(texts: Sequence[str | None]) -> Iterator[tuple[int, list[str]]]:
 class ChunkEncoder:
     """Encodes texts with ``encode``, which gives the ids of each of a list of chunks; keeps up to ``keep`` chunks."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], keep: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], keep: int = 400_000):
         self.encode, self.keep = encode, keep
         self.clear()
 
@@ -51,9 +53,13 @@ class ChunkEncoder:
         new = list({c for own in chunks for c in own} - self.index.keys())
         if new:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            found = self.encode(new)
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
-            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.int32))
+            sizes, parts = [], []
+            for at in range(0, len(new), AT_ONCE):
+                found = self.encode(new[at : at + AT_ONCE])
+                sizes += map(len, found)
+                parts.append(np.fromiter(chain.from_iterable(found), np.int32))
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+            self.ids = np.concatenate([self.ids, *parts])
         at = np.fromiter((self.index[c] for own in chunks for c in own), np.int64, sum(map(len, chunks)))
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
