@@ -34,7 +34,7 @@ from spendloom.tables import read_table
 
 END = b"\xff"  # no UTF-8 text holds this byte
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
 
@@ -200,7 +200,7 @@ class Scorer:
         return np.add.reduceat(self.values[np.searchsorted(self.keys, known)][back][where], starts)
 
 
-def fit_context_tree(docs: DataFrame, depth: int = 6, min_share: float = 3e-6) -> ContextTree:
+def fit_context_tree(docs: DataFrame, depth: int = 5, min_share: float = 3e-6) -> ContextTree:
     """Train on the column ``text`` of ``docs``; ``depth`` is at most 6.  Without rows, every bit has chance 0.5."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,7 +232,7 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64)
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, min_share: float = 3e-6) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, min_share: float = 3e-6) -> DataFrame:
     """Score every text by a model trained on the rows that are not ``held_out`` (null: not held out).
 
     docs: (doc_id, text); other columns are ignored, repeated rows are scored
