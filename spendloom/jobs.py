@@ -337,7 +337,7 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.ingest_summary(statement_files(spark, tables_dir), ledger(spark, tables_dir))
 
 
-def ingest_statements(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+def ingest_statements(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     result = ing.ingest_statements(spark, statement_files(spark, tables_dir), ledger(spark, tables_dir), strict)
     return result.merged
 
@@ -399,7 +399,7 @@ DEFAULT_NEW_RULE = ("PAWPANTRY%", "Pawpantry", "Pets", 10)
 
 
 def refresh_publish(
-    spark: SparkSession, tables_dir: str, ingest: bool = True, rebuild: bool = False, strict: bool = True
+    spark: SparkSession, tables_dir: str, ingest: bool = True, rebuild: bool = False, strict: bool = False
 ) -> DataFrame:
     warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
     result = pub.refresh(

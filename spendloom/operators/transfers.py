@@ -16,6 +16,8 @@ which is exact and linear in the rows (see ``first_choices``).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,14 +147,14 @@ def pair_transfers(transfers: DataFrame, max_days: int = 5) -> DataFrame:
     return both_directions(mutual_first_rows(out, inflow, max_days))
 
 
-def pair_transfer_rounds(transfers: DataFrame, max_days: int = 5, max_rounds: int = 1000) -> DataFrame:
+def pair_transfer_rounds(transfers: DataFrame, max_days: int = 5) -> DataFrame:
     """Repeated mutual-first pairing among unpaired rows until a round adds no pair."""
     spark = transfers.sparkSession
     shared_dir(spark)
     out, inflow = _sides(transfers)
     out, inflow = out.checkpoint(), inflow.checkpoint()
     found = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         pairs = mutual_first_rows(out, inflow, max_days).checkpoint()
         if pairs.isEmpty():
             break
@@ -167,7 +169,7 @@ def pair_transfer_rounds(transfers: DataFrame, max_days: int = 5, max_rounds: in
     return result.select("outflow_txn_id", "inflow_txn_id", F.col("round").cast("int"))
 
 
-def pair_rounds(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def pair_rounds(candidates: DataFrame) -> DataFrame:
     """Repeat mutual-first pairing among still unpaired candidates until no pair forms.
 
     Each round is a few aggregations and anti-joins over the remaining
@@ -178,7 +180,7 @@ def pair_rounds(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
     shared_dir(spark)
     remaining = candidates.select("outflow_txn_id", "inflow_txn_id", "day_gap").checkpoint()
     found = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         pairs = mutual_first(remaining).checkpoint()
         if pairs.isEmpty():
             break

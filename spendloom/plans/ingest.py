@@ -84,7 +84,8 @@ def incoming_raw(
     ]
     return rows.select(
         "txn_hash", "account_key", *values, "occurrence_n", "source_file", "source_line",
-        F.lit(extracted_at).cast("timestamp").alias("extracted_at"),
+        # without a zone, Python's times would be taken for the driver's local ones
+        F.lit(extracted_at if extracted_at.tzinfo else extracted_at.replace(tzinfo=dt.timezone.utc)).alias("extracted_at"),
     )
 
 
@@ -131,12 +132,13 @@ def ingest_statements(
     shared_dir(spark)
     records = st.parsed_records(statement_files).checkpoint()
     if strict:
-        found = problems(statement_files, records).limit(20).collect()
+        rejected = bld.write_table(problems(statement_files, records), new_run_dir(spark, "rejected"))
+        found = rejected.groupBy("problem").agg(F.count("*").alias("n"), F.max("detail").alias("detail")).orderBy("problem").collect()
         if found:
-            listed = "; ".join(f"{r.path}: {r.problem}{' ' + r.detail if r.detail else ''}" for r in found)
-            raise IngestRejected(f"statements rejected, nothing written: {listed}")
+            counts = "; ".join(f"{r.n} {r.problem}{f' (such as {r.detail})' if r.detail else ''}" for r in found)
+            raise IngestRejected(f"statements rejected, no raw table written: {counts}; all in {rejected.inputFiles()[0].rpartition('/')[0]}")
     out_dir = out_dir or new_run_dir(spark, "raw")
-    stamp = extracted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = extracted_at or dt.datetime.now(dt.timezone.utc)
     tables = {}
     for layout in LAYOUTS:
         existing = getattr(current, layout.table)

@@ -26,30 +26,38 @@ from spendloom.functions.dates import try_us_date
 from spendloom.functions.text import WHITE, snake_case, trim_white
 from spendloom.sources.layouts import BY_NAME, LAYOUTS
 
-# One CSV record: runs of plain characters or whole quoted sections, no line break outside quotes.
-RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+# A quote opens a cell only at the cell's start; elsewhere it is a character like any other.
+CELL = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record: cells between commas, no line break outside quoted ones; blank lines are none.
+RECORD = rf'(?=[^\r\n]){CELL}(?:,{CELL})*+'
 # One field after its separating comma (a comma is put in front of every record).
-FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def read_statement_folder(spark, folder: str) -> DataFrame:
     """The statements folder as a table: path, modified_at, size_bytes, content (UTF-8 text).
 
     Every file below ``folder`` (any depth, any extension) is one row; the
-    parsing jobs decide which are statements.  Reading is split across tasks
+    parsing jobs decide which are statements.  A statement that isn't UTF-8
+    stops the job; in other files, such as PDFs, bad bytes are replaced.  Reading is split across tasks
     by file, like any file source.
     """
+    text = F.col("content").cast("string")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(
         F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.when(F.lower("path").endswith(".csv"), F.validate_utf8(text)).otherwise(F.make_valid_utf8(text)).alias("content"),
     )
 
 
 def discover_files(statement_files: DataFrame) -> DataFrame:
     """Statement files (``.csv`` in any case) with the account taken from the parent folder."""
+    return with_account(statement_files).drop("content")
+
+
+def with_account(statement_files: DataFrame) -> DataFrame:
     parts = F.split(F.col("path"), "/")
     return statement_files.where(F.lower(F.col("path")).endswith(".csv")).select(
         "path",
@@ -57,6 +65,7 @@ def discover_files(statement_files: DataFrame) -> DataFrame:
         F.element_at(parts, -2).alias("account_key"),
         F.col("modified_at").alias("mtime"),
         F.col("size_bytes").alias("size"),
+        "content",
     )
 
 
@@ -78,9 +87,7 @@ def layout_of(names: Column) -> Column:
 
 def with_layout(statement_files: DataFrame) -> DataFrame:
     """Listing columns plus content, header names and layout (null when unknown or empty)."""
-    files = discover_files(statement_files).join(
-        statement_files.select("path", "content"), "path", "inner"
-    )
+    files = with_account(statement_files)
     names = F.when(F.coalesce(F.length("content"), F.lit(0)) > 0, header_names(F.col("content")))
     return files.withColumn("_names", names).withColumn(
         "layout", F.when(F.col("_names").isNotNull(), layout_of(F.col("_names")))
@@ -102,21 +109,21 @@ def _declared(layout_col: Column) -> Column:
     return expr
 
 
+def _undeclared() -> Column:
+    """Header columns, in snake case, that the file's layout does not declare."""
+    named = F.filter(F.transform("_names", snake_case), lambda c: c != "")
+    return F.array_except(named, _declared(F.col("layout")))
+
+
 def schema_drift(statement_files: DataFrame) -> DataFrame:
     """(path, layout, column_name) for every header column the layout does not declare."""
     files = with_layout(statement_files).where(F.col("layout").isNotNull())
-    cols = files.select("path", "layout", F.explode(F.transform("_names", snake_case)).alias("column_name"))
-    return (
-        cols.where((F.col("column_name") != "") & ~F.array_contains(_declared(F.col("layout")), F.col("column_name")))
-        .distinct()
-    )
+    return files.select("path", "layout", F.explode(_undeclared()).alias("column_name"))
 
 
 def loadable_files(statement_files: DataFrame) -> DataFrame:
     """Files with a known layout and no drift, with their header and content."""
-    files = with_layout(statement_files).where(F.col("layout").isNotNull())
-    drift = schema_drift(statement_files).select("path").distinct()
-    return files.join(drift, "path", "left_anti")
+    return with_layout(statement_files).where(F.col("layout").isNotNull() & (F.size(_undeclared()) == 0))
 
 
 def _unquote(field: Column) -> Column:
