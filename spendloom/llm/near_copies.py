@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 LEAST_RATED = 1 - 2 * (1 - SIMILARITY)  # texts less similar have no near copy in common
 SKETCHES = 16  # two texts with 80 % similarity share none with a chance of 1 in 5,000
 SKETCH_WINDOWS = 4
-ALL_PAIRS = 32  # groups up to this size are compared pair by pair; in each further round, 8 times this size
+ALL_PAIRS = 2  # larger groups are compared with a pivot first; each further round takes 16 times this size pair by pair
 
 
 def sketches(items: np.ndarray) -> np.ndarray:
@@ -106,7 +106,7 @@ def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
         )
         links = links.union(written(compare(across, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "compared-across"))
         members = others.select("sketch", "doc_id", "windows", "component")
-        all_pairs *= 8
+        all_pairs *= 16
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
