@@ -6,12 +6,14 @@ order, so texts with the same passages in another order differ.  Texts that
 share a sketch are candidates; two texts are near copies when their aligned
 windows make up 80 % of all windows of both.
 
-A group of texts with the same sketch is not compared pair by pair: all are
-compared with one pivot.  Those that match it are linked through it; the
-others are compared again among themselves.  One minus the similarity is a
-metric, so only texts with 60 % similarity to the pivot can be near copies of
-a text that matched, and just these are compared with them too, unless both
-are connected already.
+A group of texts with the same sketch is not compared pair by pair.  All are
+compared with its pivot, the text that shares most sketches with others, and
+those that match are linked through it.  Only texts that stay apart from the
+pivot are then held against the rest of their group.
+
+Before any texts are fetched, a pair must pass a bound on its bits: each window
+flips one of BITS bits, so windows in both texts cancel out, and the bits in
+which two texts differ are never more than the windows in which they differ.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.chunks import runs
@@ -31,10 +33,9 @@ from spendloom.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-LEAST_RATED = 1 - 2 * (1 - SIMILARITY)  # texts less similar have no near copy in common
 SKETCHES = 16  # two texts with 80 % similarity share none with a chance of 1 in 5,000
 SKETCH_WINDOWS = 4
-ALL_PAIRS = 2  # larger groups are compared with a pivot first; each further round takes 16 times this size pair by pair
+BITS = 512
 
 
 def sketches(items: np.ndarray) -> np.ndarray:
@@ -50,6 +51,12 @@ def sketches(items: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
+def flipped(items: np.ndarray) -> np.ndarray:
+    """BITS bits, packed in 64-bit numbers; each is set if an odd number of items falls on it."""
+    odd = np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Share of aligned windows among all of both texts; 0 where it can't reach ``least``."""
     n = len(a) + len(b)
@@ -59,54 +66,65 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (n - common)
 
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """pairs: (a, b), texts: (doc_id, text).  Returns (a, b, similarity) of those with 60 % or more."""
+def may_match(a: str, b: str) -> Column:
+    """Whether the windows and bits of two texts (columns ending in ``a`` and ``b``) allow SIMILARITY."""
+    differ = sum((F.bit_count(F.col(f"bits_{a}")[i].bitwiseXOR(F.col(f"bits_{b}")[i])) for i in range(BITS // 64)), F.lit(0))
+    return differ <= (F.col(f"windows_{a}") + F.col(f"windows_{b}")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+
+
+def columns_as(name: str) -> list[Column]:
+    return [F.col("doc_id").alias(name), F.col("windows").alias(f"windows_{name}"), F.col("bits").alias(f"bits_{name}")]
+
+
+def aligned_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The (a, b) of ``pairs`` whose texts are near copies.  Many pairs may share one ``b``: its text is joined last."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, left in runs(batch["text_a"]):
                 part = batch.iloc[start : start + len(left)]
-                sides = [[labelled(windows(w, WORDS)) for w in word_hashes(t)] for t in (left, part["text_b"].tolist())]
-                found = [similarity(a, b, LEAST_RATED) for a, b in zip(*sides)]
-                yield pd.DataFrame({"a": part["a"], "b": part["b"], "similarity": found})
-
+                right = part["text_b"].tolist()
+                texts = list({*left, *right})
+                items = {t: labelled(windows(w, WORDS)) for t, w in zip(texts, word_hashes(texts))}
+                near = [similarity(items[a], items[b], SIMILARITY) >= SIMILARITY for a, b in zip(left, right)]
+                yield part.loc[near, ["a", "b"]]
+
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = written(docs.join(involved, "doc_id").distinct(), "compared-texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInPandas(align, "a long, b long, similarity double").where(F.col("similarity") >= LEAST_RATED)
-
-
-def near_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all near copies among ``members``: (sketch, doc_id, windows: their number)."""
-    links, all_pairs = None, ALL_PAIRS
-    members = members.withColumn("component", F.col("doc_id"))
-    order = F.struct(F.xxhash64("doc_id", "sketch"), "doc_id")
-    while True:
-        groups = members.groupBy("sketch").agg(F.count("*").alias("size"), F.min(order).getField("doc_id").alias("pivot")).where("size > 1")
-        members = written(members.join(groups, "sketch"), "sketch-groups")
-        if members.isEmpty():
-            return links
-        small = members.where(F.col("size") <= all_pairs)
-        side = lambda name: small.select("sketch", F.col("doc_id").alias(name), F.col("windows").alias(f"windows_{name}"), F.col("component").alias(f"component_{name}"))
-        both = side("a").join(side("b"), "sketch").where(f"a < b and component_a <> component_b and least(windows_a, windows_b) >= {LEAST_RATED} * greatest(windows_a, windows_b)")
-        large = members.where((F.col("size") > all_pairs) & (F.col("doc_id") != F.col("pivot")))
-        pivoted = large.select("sketch", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "doc_id", "windows")
-        compared = written(compare(both.select("a", "b").union(pivoted.select("a", "b")).distinct(), texts), "compared-texts")
-        found = compared.where(F.col("similarity") >= SIMILARITY)
-        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
-        if large.isEmpty():
-            return links
-        rated = written(pivoted.join(compared, ["a", "b"], "left").select("sketch", "doc_id", "windows", F.coalesce("similarity", F.lit(0.0)).alias("similarity")), "rated-texts")
-        links = written(links.distinct(), "links-so-far")
-        components = connected_components(rated.select(F.col("doc_id").alias("id")).union(links.select("a")).union(links.select("b")), links.toDF("src", "dst"))
-        rated = written(rated.join(components.withColumnRenamed("id", "doc_id"), "doc_id"), "connected-texts")
-        matched, others = rated.where(F.col("similarity") >= SIMILARITY), rated.where(F.col("similarity") < SIMILARITY)
-        edge = others.where("similarity > 0").select("sketch", F.col("doc_id").alias("other"), F.col("similarity").alias("other_similarity"), F.col("component").alias("other_component"))
-        across = (
-            matched.join(edge, "sketch").where("component <> other_component").where(F.col("similarity") <= F.col("other_similarity") + (1 - SIMILARITY) + 1e-9)
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        )
-        links = links.union(written(compare(across, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "compared-across"))
-        members = others.select("sketch", "doc_id", "windows", "component")
-        all_pairs *= 16
+    return written(joined.mapInPandas(align, "a long, b long").distinct(), "near-pairs")
+
+
+def linked(signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, component) of all texts with near copies.  signed: (doc_id, windows, bits, sketches), docs: (doc_id, text)."""
+    members = signed.select("doc_id", F.explode("sketches").alias("sketch")).distinct()
+    sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(members.join(sizes, "sketch"), "shared-sketches")
+    central = shared.join(shared.groupBy("doc_id").agg(F.sum("size").alias("shares")), "doc_id")
+    pivots = central.groupBy("sketch").agg(F.max(F.struct("shares", "doc_id"))["doc_id"].alias("pivot"))
+    groups = written(shared.join(pivots, "sketch"), "sketch-groups")
+
+    pairs = groups.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = pairs.join(signed.select(*columns_as("a")), "a").join(signed.select(*columns_as("b")), "b").where(may_match("a", "b"))
+    links = aligned_pairs(written(pairs.select("a", "b").distinct(), "pivot-pairs"), docs)
+    components = components_of(links)
+
+    named = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+    larger = groups.where("size > 2 and doc_id <> pivot").join(named("doc_id"), "doc_id", "left").join(named("pivot"), "pivot", "left")
+    larger = larger.select("sketch", "doc_id", F.coalesce("doc_id_component", "doc_id").alias("component"), F.coalesce("pivot_component", "pivot").alias("main"))
+    larger = written(larger.join(signed.drop("sketches"), "doc_id"), "larger-groups")
+    side = lambda rows, name: rows.select("sketch", "main", F.col("component").alias(f"component_{name}"), *columns_as(name))
+    apart = side(larger.where("component <> main"), "a")
+    across = apart.join(side(larger, "b").drop("main"), "sketch").where("component_a <> component_b and (component_b = main or a < b)").where(may_match("a", "b"))
+    across = written(across.select("a", "b").distinct(), "pairs-across")
+    if across.isEmpty():
+        return components
+    return components_of(links.union(aligned_pairs(across, docs)))
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+    return connected_components(ends, links.toDF("src", "dst"))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -122,28 +140,23 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = written(digests.join(first, "digest").select("doc_id", "first"), "text-copies")
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, texts in runs(batch["text"]):
                 items = [labelled(windows(w, WORDS)) for w in word_hashes(texts)]
-                found = [sketches(x).view(np.int64) for x in items if len(x)]
-                ids = batch["doc_id"].iloc[start : start + len(texts)].to_numpy()[[len(x) > 0 for x in items]]
-                sizes = np.repeat([len(x) for x in items if len(x)], SKETCHES)
-                yield pd.DataFrame({"doc_id": np.repeat(ids, SKETCHES), "windows": sizes, "sketch": np.concatenate(found) if found else []})
+                some = [len(x) > 0 for x in items]
+                items = [x for x in items if len(x)]
+                if not items:
+                    continue
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[start : start + len(texts)].to_numpy()[some], "windows": [len(x) for x in items],
+                    "bits": [flipped(x) for x in items], "sketches": [sketches(x).view(np.int64) for x in items],
+                })
 
     originals = copies.where("doc_id = first").select("doc_id").distinct()
-    members = docs.where("doc_id is not null").mapInPandas(sketch, "doc_id long, windows int, sketch long").join(originals, "doc_id").distinct()
-    members = written(members, "sketches")
-    shared = members.join(members.groupBy("sketch").count().where("count > 1"), "sketch").select("sketch", "doc_id", "windows")
-    involved = shared.select("doc_id").distinct()
-    texts = written(docs.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")), "sketched-texts")
-    links = near_links(shared, texts)
-    if links is None:
-        return copies.select("doc_id", F.col("first").alias("class_id"))
-    edges = written(links.distinct().toDF("src", "dst"), "near-links")
+    signed = docs.where("doc_id is not null").mapInPandas(sign, "doc_id long, windows int, bits array<long>, sketches array<long>")
+    classes = linked(written(signed.join(originals, "doc_id").distinct(), "signed-texts"), docs)
     # ids shared by different texts tie these together
-    ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-    classes = connected_components(ends, edges)
     return copies.join(classes.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("class_id"))
 
 
