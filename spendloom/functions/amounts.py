@@ -9,6 +9,8 @@ from spendloom.functions.text import trim_white
 
 # optional sign, digits with an optional fraction (or a bare fraction), optional exponent
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# numbers that decimal(38,18) holds exactly
+SHORT_NUMBER = r"^[+-]?([0-9]{1,18}(\.[0-9]{0,18})?|\.[0-9]{1,18})$"
 
 
 def amount_number_text(text: Column) -> Column:
@@ -16,8 +18,23 @@ def amount_number_text(text: Column) -> Column:
     return trim_white(F.regexp_replace(text, ",", ""))
 
 
-def is_amount(text: Column) -> Column:
-    return F.coalesce(amount_number_text(text).rlike(NUMBER), F.lit(False))
+def rounded_digits(number: Column) -> Column:
+    """A number of any length, without its sign, rounded half to even on its digits."""
+    part = lambda pattern: F.regexp_extract(number, pattern, 1)
+    whole, fraction = part(r"^[+-]?([0-9]*)"), part(r"\.([0-9]*)")
+    exponent = F.coalesce(part(r"[eE]([+-]?[0-9]+)$").try_cast("int"), F.lit(0))
+    # zeros in front leave room for a carry and for a point left of all digits
+    front = F.greatest(F.lit(0), -F.length(whole) - exponent) + 2
+    digits = F.concat(F.repeat(F.lit("0"), front), whole, fraction)
+    point = front + F.length(whole) + exponent
+    digits = F.rpad(digits, F.greatest(F.length(digits), point + 2), "0")
+    kept, rest = F.substring(digits, F.lit(1), point + 2), F.substring(digits, point + 3, F.length(digits))
+    up = rest.rlike("^(5.*[1-9]|[6-9])") | (rest.rlike("^50*$") & kept.rlike("[13579]$"))
+    before_nines = F.regexp_extract(kept, "^(.*[0-8])9*$", 1)
+    last = (F.right(before_nines, F.lit(1)).cast("int") + 1).cast("string")
+    raised = F.rpad(F.concat(F.substring(before_nines, F.lit(1), F.length(before_nines) - 1), last), F.length(kept), "0")
+    cents = F.when(up, raised).otherwise(kept)
+    return F.regexp_replace(F.regexp_replace(cents, "^0+(?=[0-9]{3})", ""), "([0-9]{2})$", ".$1")
 
 
 def canonical_amount(text: Column) -> Column:
@@ -26,7 +43,7 @@ def canonical_amount(text: Column) -> Column:
     ``1.005`` -> ``1.00``, ``1.015`` -> ``1.02``, ``1,204.5`` -> ``1204.50``, ``-0`` -> ``-0.00``.
     """
     cleaned = amount_number_text(text)
-    exact = F.when(cleaned.rlike(NUMBER), cleaned.try_cast("decimal(38,18)"))
-    rounded = F.bround(exact, 2).cast("decimal(38,2)")
-    negative_zero = cleaned.startswith("-") & (rounded == 0)
-    return F.when(negative_zero, F.lit("-0.00")).otherwise(rounded.cast("string"))
+    rounded = F.bround(cleaned.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)")
+    short = F.when(cleaned.startswith("-") & (rounded == 0), F.lit("-0.00")).otherwise(rounded.cast("string"))
+    sign = F.when(cleaned.startswith("-"), "-").otherwise("")
+    return F.when(cleaned.rlike(SHORT_NUMBER), short).when(cleaned.rlike(NUMBER), F.concat(sign, rounded_digits(cleaned)))
