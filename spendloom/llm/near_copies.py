@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 SKETCHES = 16  # two texts with 80 % similarity share none with a chance of 1 in 5,000
 SKETCH_WINDOWS = 4
 BITS = 512
+BROADCAST_IDS = 2_000_000
+SHARES = (16, 1)  # texts apart from the pivot meet a sixteenth of their group first, which connects most, then all
 
 
 def sketches(items: np.ndarray) -> np.ndarray:
@@ -88,7 +90,9 @@ def aligned_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 near = [similarity(items[a], items[b], SIMILARITY) >= SIMILARITY for a, b in zip(left, right)]
                 yield part.loc[near, ["a", "b"]]
 
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    involved = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared-ids")
+    if involved.count() <= BROADCAST_IDS:  # else all texts are shuffled
+        involved = F.broadcast(involved)
     texts = written(docs.join(involved, "doc_id").distinct(), "compared-texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
@@ -109,17 +113,22 @@ def linked(signed: DataFrame, docs: DataFrame) -> DataFrame:
     links = aligned_pairs(written(pairs.select("a", "b").distinct(), "pivot-pairs"), docs)
     components = components_of(links)
 
-    named = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
-    larger = groups.where("size > 2 and doc_id <> pivot").join(named("doc_id"), "doc_id", "left").join(named("pivot"), "pivot", "left")
-    larger = larger.select("sketch", "doc_id", F.coalesce("doc_id_component", "doc_id").alias("component"), F.coalesce("pivot_component", "pivot").alias("main"))
-    larger = written(larger.join(signed.drop("sketches"), "doc_id"), "larger-groups")
-    side = lambda rows, name: rows.select("sketch", "main", F.col("component").alias(f"component_{name}"), *columns_as(name))
-    apart = side(larger.where("component <> main"), "a")
-    across = apart.join(side(larger, "b").drop("main"), "sketch").where("component_a <> component_b and (component_b = main or a < b)").where(may_match("a", "b"))
-    across = written(across.select("a", "b").distinct(), "pairs-across")
-    if across.isEmpty():
-        return components
-    return components_of(links.union(aligned_pairs(across, docs)))
+    larger = written(groups.where("size > 2 and doc_id <> pivot").join(signed.drop("sketches"), "doc_id"), "larger-groups")
+    for share in SHARES:
+        named = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+        placed = larger.join(named("doc_id"), "doc_id", "left").join(named("pivot"), "pivot", "left")
+        placed = written(placed.withColumns({"component": F.coalesce("doc_id_component", "doc_id"), "main": F.coalesce("pivot_component", "pivot")}), "placed-groups")
+        side = lambda rows, name: rows.select("sketch", "main", F.col("component").alias(f"component_{name}"), *columns_as(name))
+        apart = side(placed.where("component <> main"), "a")
+        others = side(placed.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0), "b").drop("main")
+        across = apart.join(others, "sketch").where("component_a <> component_b").where(may_match("a", "b"))
+        if share == 1:  # each pair of texts that are both apart once
+            across = across.where("component_b = main or a < b")
+        across = written(across.select("a", "b").distinct(), "pairs-across")
+        if not across.isEmpty():
+            links = links.union(aligned_pairs(across, docs))
+            components = components_of(links)
+    return components
 
 
 def components_of(links: DataFrame) -> DataFrame:
