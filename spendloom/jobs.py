@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import privacy as pv
 from spendloom.plans import analytics as an
 from spendloom.plans import categorize as cat
+from spendloom.plans import households as hh
 from spendloom.plans import ingest as ing
 from spendloom.plans import marts as mt
 from spendloom.plans import publish as pub
@@ -469,6 +470,15 @@ def account_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.account_links(b.categorized, b.transfer_pairs)
 
 
+def transfer_pairs_within_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = ledger_build(spark, tables_dir)
+    return hh.transfer_pairs_within_households(b.categorized_full, read_table(spark, tables_dir, "account_households"))
+
+
+def household_budget_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hh.household_budget_pace(ledger_build(spark, tables_dir).fact, read_table(spark, tables_dir, "account_households"))
+
+
 def category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = ledger_build(spark, tables_dir)
     return an.category_suggest(b.fact, b.uncategorized_todo)

@@ -79,6 +79,8 @@ def test_checking_extra_trailing_field_is_ignored(spark):
 @pytest.mark.parametrize("text,expected", [
     ("1.005", "1.00"), ("1.015", "1.02"), ("-0.00", "-0.00"), ("-0", "-0.00"), ("1,204.5", "1204.50"),
     ("10.125", "10.12"), ("+7", "7.00"), ("$12.00", None), ("-3.10 CR", None), ("abc", None),
+    ("1.0050000000000000001", "1.01"), ("123456789012345678901.00", "123456789012345678901.00"), ("-99995e-3", "-100.00"),
+    ("1e25", "1" + "0" * 25 + ".00"), ("-1e-30", "-0.00"),
 ])
 def test_canonical_amount(spark, text, expected):
     files = listing(spark, [(f"{ROOT}/amx/a.csv", AMEX_BASIC + f'\n01/02/2025,X,"{text}"\n')])
