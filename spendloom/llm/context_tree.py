@@ -284,7 +284,7 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64)
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, least: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, least: int = 2) -> DataFrame:
     """Score every text by a model trained on the rows that are not ``held_out`` (null: not held out).
 
     docs: (doc_id, text); other columns are ignored, repeated rows are scored
