@@ -21,7 +21,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: list[str]) -> list[np.ndarray]:
     """A hash for each word (run of letters and digits, in lower case) of each text."""
-    words = [WORD.findall(t.lower()) for t in texts]
+    words = [[w.lower() for w in WORD.findall(t)] for t in texts]  # lower case can split a word
     flat = np.empty(sum(map(len, words)), object)
     flat[:] = [w for own in words for w in own]
     return np.split(pd.util.hash_array(flat), np.cumsum([len(own) for own in words])[:-1]) if len(flat) else [np.zeros(0, np.uint64) for _ in texts]
