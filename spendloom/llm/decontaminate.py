@@ -91,9 +91,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MAS
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = written(overlaps(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    """``docs`` without the rows that hold a benchmark item; other rows with the same id, or also without one, stay."""
+    row = F.xxhash64("doc_id", "text")
+    found = overlaps(docs.select(row.alias("doc_id"), "text"), benchmark)
+    found = written(found.select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
+    return docs.join(found, row == F.col("_found"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
