@@ -170,10 +170,31 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; rows without an id stay."""
+    """One row for each class, that of the document with the smallest id.
+
+    Of several rows with this id, the one with the greatest text stays.  Of
+    rows without an id, one for each text stays, and none if a document with
+    an id has the same text.
+    """
     classes = near_copy_classes(docs)
     spare = written(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_spare")).distinct(), "spare-copies")
-    return docs.join(spare, F.col("doc_id") == F.col("_spare"), "left_anti")
+    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    kept = named.join(spare, F.col("doc_id") == F.col("_spare"), "left_anti")
+
+    def one_for_each(rows: DataFrame, key: Column) -> DataFrame:
+        row = F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+        return rows.groupBy(key.alias("_key")).agg(row.alias("_row")).select("_row.*")
+
+    # few tables have such rows; the texts of all others are not shuffled for them
+    repeated = written(named.groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1").select("_repeated"), "repeated-ids")
+    if not repeated.isEmpty():
+        same = F.col("doc_id") == F.col("_repeated")
+        kept = kept.join(repeated, same, "left_anti").union(one_for_each(kept.join(repeated, same, "left_semi"), F.col("doc_id")))
+    if not unnamed.isEmpty():
+        digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+        with_id = named.select(digest.alias("_digest")).distinct()
+        kept = kept.union(one_for_each(unnamed, digest).join(with_id, digest == F.col("_digest"), "left_anti"))
+    return kept
 
 
 def classed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
