@@ -1,13 +1,15 @@
-"""Data tests of a build.  Each test returns its failing rows; the suite runs in one job.
+"""Data tests of a build.  Each test returns its failing rows.
 
-Severity 'error' blocks publishing a build, 'warn' does not.
+Severity 'error' blocks publishing a build, 'warn' does not.  The suite
+(:func:`dq_summary`) reads each model once: a row gives one finding for each
+test that needs its value, and all findings are counted together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.plans.fact import FACT_SQL
@@ -26,13 +28,14 @@ NOT_NULL_TESTS = {
     "categories": ["category", "category_group", "is_spend"],
 }
 
+# Columns joined by a comma must be unique together.
 UNIQUE_TESTS = [
     ("union_accounts", "txn_id"),
     ("fact_transactions", "txn_id"),
     ("transfer_pairs", "txn_id"),
     ("merchant_dim", "merchant_name"),
     ("monthly_spend", "spend_key"),
-    ("subscriptions", "merchant_name"),
+    ("subscriptions", "account_key,merchant_name"),
     ("uncategorized_todo", "clean_description"),
     ("accounts", "account_key"),
     ("categories", "category"),
@@ -80,14 +83,18 @@ def dq_not_null(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
+def value_of(columns: str) -> Column:
+    """Text of one column, or of several joined by '|'; null if any is null."""
+    first, *others = columns.split(",")
+    return F.concat(F.col(first).cast("string"), *(part for c in others for part in (F.lit("|"), F.col(c).cast("string"))))
+
+
 def dq_unique(models: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for model, column in UNIQUE_TESTS:
         dup = (
-            models[model].where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
+            models[model].groupBy(value_of(column).alias("value")).agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("value").isNotNull() & (F.col("occurrences") > 1))
         )
         parts.append(dup.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "value", "occurrences"))
     return _union_all(parts)
@@ -127,14 +134,16 @@ def dq_accepted_values(models: Mapping[str, DataFrame]) -> DataFrame:
 VIOLATION_COLUMNS = ["txn_id", "account_key", "txn_date", "amount", "raw_description"]
 
 
+CARD_INFLOW = "category = 'Transfer' AND account_type = 'credit' AND amount <= 0"
+UNMATCHED_TRANSFER = "is_transfer AND transfer_matched_txn_id IS NULL"
+
+
 def dq_card_inflows(fact: DataFrame) -> DataFrame:
-    return fact.where(
-        (F.col("category") == "Transfer") & (F.col("account_type") == "credit") & (F.col("amount") <= 0)
-    ).select(*VIOLATION_COLUMNS)
+    return fact.where(CARD_INFLOW).select(*VIOLATION_COLUMNS)
 
 
 def dq_unmatched_transfers(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("is_transfer") & F.col("transfer_matched_txn_id").isNull()).select(*VIOLATION_COLUMNS)
+    return fact.where(UNMATCHED_TRANSFER).select(*VIOLATION_COLUMNS)
 
 
 def dq_uncategorized_share(fact: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -150,59 +159,65 @@ def dq_uncategorized_share(fact: DataFrame, threshold: float = 0.05) -> DataFram
     )
 
 
-def dq_summary(models: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
-    """Failures per test with severity; the last row '_all' sums them and says whether to block."""
-    nn = dq_not_null(models).select(
-        F.concat(F.lit("not_null:"), "model", F.lit("."), "column_name").alias("test"),
-        F.lit("error").alias("severity"), "failures",
-    )
+def findings(models: Mapping[str, DataFrame]) -> DataFrame:
+    """(test, value, role): what each row of each model contributes to each test, one scan for each model.
 
-    def counted(frame: DataFrame, name_col, tests: list[str], severity: str) -> DataFrame:
-        # tests with no failing row still get a row with 0
-        got = frame.groupBy(name_col.alias("test")).agg(F.count(F.lit(1)).alias("failures"))
-        spark = frame.sparkSession
-        names = spark.createDataFrame([(t,) for t in tests], "test string")
-        return names.join(got, "test", "left").select(
-            "test", F.lit(severity).alias("severity"), F.coalesce("failures", F.lit(0)).alias("failures")
-        )
+    role 'row' is a failing row; 'unique' and 'value' are values to count and to
+    judge; 'child' values need an equal one with role 'parent'.
+    """
+    found: dict[str, list[Column]] = {}
 
-    uq = counted(
-        dq_unique(models), F.concat(F.lit("unique:"), "model", F.lit("."), "column_name"),
-        [f"unique:{m}.{c}" for m, c in UNIQUE_TESTS], "error",
-    )
-    rel = counted(
-        dq_relationships(models), F.concat(F.lit("relationships:"), "child"),
-        [f"relationships:{c}.{cc}" for c, cc, _, _ in RELATIONSHIP_TESTS], "error",
-    )
-    acc = counted(
-        dq_accepted_values(models), F.concat(F.lit("accepted_values:"), "test"),
-        [f"accepted_values:{m}.{c}" for m, c, _ in ACCEPTED_VALUES_TESTS], "error",
-    )
-    singular = [
-        dq_card_inflows(fact).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("dq_card_inflows").alias("test"), F.lit("error").alias("severity"), "failures"
-        ),
-        dq_unmatched_transfers(fact).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("dq_unmatched_transfers").alias("test"), F.lit("warn").alias("severity"), "failures"
-        ),
-        dq_uncategorized_share(fact).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("dq_uncategorized_share").alias("test"), F.lit("warn").alias("severity"), "failures"
-        ),
-    ]
-    tests = _union_all([nn, uq, rel, acc, *singular]).select(
-        "test", "severity", F.col("failures").cast("long").alias("failures"),
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-        ((F.col("severity") == "error") & (F.col("failures") > 0)).alias("blocks"),
+    def add(model: str, test: str, role: str, value: Column) -> None:
+        finding = F.struct(F.lit(test).alias("test"), value.alias("value"), F.lit(role).alias("role"))
+        found.setdefault(model, []).append(F.when(value.isNotNull(), finding))
+
+    failing = lambda condition: F.when(condition, F.lit(""))
+    for model, columns in NOT_NULL_TESTS.items():
+        for c in columns:
+            add(model, f"not_null:{model}.{c}", "row", failing(F.col(c).isNull()))
+    for model, columns in UNIQUE_TESTS:
+        add(model, f"unique:{model}.{columns}", "unique", value_of(columns))
+    for child, column, parent, key in RELATIONSHIP_TESTS:
+        add(child, f"relationships:{child}.{column}", "child", F.col(column))
+        add(parent, f"relationships:{child}.{column}", "parent", F.col(key))
+    for model, column, allowed in ACCEPTED_VALUES_TESTS:
+        add(model, f"accepted_values:{model}.{column}", "value", F.when(~F.col(column).isin(list(allowed)), F.col(column)))
+    add("fact_transactions", "dq_card_inflows", "row", failing(F.expr(CARD_INFLOW)))
+    add("fact_transactions", "dq_unmatched_transfers", "row", failing(F.expr(UNMATCHED_TRANSFER)))
+    return _union_all([models[m].select(F.explode(F.array_compact(F.array(*own))).alias("f")).select("f.*") for m, own in found.items()])
+
+
+def severities() -> dict[str, str]:
+    """Every test of the suite with its severity."""
+    errors = [f"not_null:{m}.{c}" for m, columns in NOT_NULL_TESTS.items() for c in columns]
+    errors += [f"unique:{m}.{c}" for m, c in UNIQUE_TESTS]
+    errors += [f"relationships:{m}.{c}" for m, c, _, _ in RELATIONSHIP_TESTS]
+    errors += [f"accepted_values:{m}.{c}" for m, c, _ in ACCEPTED_VALUES_TESTS]
+    return dict.fromkeys([*errors, "dq_card_inflows"], "error") | dict.fromkeys(["dq_unmatched_transfers", "dq_uncategorized_share"], "warn")
+
+
+def dq_summary(models: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """Failures per test with severity; the last row '_all' sums them and says whether to block."""
+    has = lambda role: F.count_if(F.col("role") == role)
+    values = findings({**models, "fact_transactions": fact}).groupBy("test", "value").agg(
+        has("row").alias("rows"),
+        ((has("unique") > 1) | (has("value") > 0) | (has("child") > 0) & (has("parent") == 0)).cast("long").alias("bad"),
     )
-    total = tests.agg(
-        F.lit("_all").alias("test"),
-        F.when(F.max(F.col("blocks").cast("int")) == 1, "error")
-        .when(F.sum("failures") > 0, "warn").otherwise("pass").alias("severity"),
-        F.sum("failures").cast("long").alias("failures"),
-        F.when(F.sum("failures") == 0, "pass").otherwise("fail").alias("status"),
+    counted = values.groupBy("test").agg(F.sum(F.col("rows") + F.col("bad")).alias("failures"))
+    share = dq_uncategorized_share(fact).agg(F.lit("dq_uncategorized_share").alias("test"), F.count("*").alias("failures"))
+    names = fact.sparkSession.createDataFrame(list(severities().items()), "test string, severity string").coalesce(1)
+    tests = names.join(counted.unionByName(share), "test", "left").withColumn("failures", F.coalesce("failures", F.lit(0)))
+    tests = tests.withColumn("blocks", (F.col("severity") == "error") & (F.col("failures") > 0))
+    # each test counts for itself and for '_all'
+    both = tests.withColumn("test", F.explode(F.array("test", F.lit("_all"))))
+    failures = F.sum("failures")
+    overall = F.when(F.max("blocks"), "error").when(failures > 0, "warn").otherwise("pass")
+    return both.groupBy("test").agg(
+        F.when(F.col("test") == "_all", overall).otherwise(F.max("severity")).alias("severity"),
+        failures.alias("failures"),
+        F.when(failures == 0, "pass").otherwise("fail").alias("status"),
         F.max("blocks").alias("blocks"),
-    )
-    return tests.unionByName(total)
+    ).orderBy(F.col("test") == "_all", "test")
 
 
 # Reference SQL (DuckDB) for the data tests, generated from the same test lists.
@@ -220,8 +235,9 @@ DQ_NOT_NULL_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
 )
 
 DQ_UNIQUE_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
-    f"FROM {_CTE[m]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    f"SELECT '{m}' AS model, '{c}' AS column_name, value, count(*) AS occurrences "
+    f"FROM (SELECT CAST({c.replace(',', " || '|' || ")} AS VARCHAR) AS value FROM {_CTE[m]}) t "
+    "WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"
     for m, c in UNIQUE_TESTS
 )
 
@@ -240,11 +256,11 @@ DQ_ACCEPTED_VALUES_SQL = _MODELS_SQL + "\n" + "\nUNION ALL\n".join(
 
 DQ_CARD_INFLOWS_SQL = _MODELS_SQL + """
 SELECT txn_id, account_key, txn_date, amount, raw_description FROM fact
-WHERE category = 'Transfer' AND account_type = 'credit' AND amount <= 0"""
+WHERE """ + CARD_INFLOW
 
 DQ_UNMATCHED_TRANSFERS_SQL = _MODELS_SQL + """
 SELECT txn_id, account_key, txn_date, amount, raw_description FROM fact
-WHERE is_transfer AND transfer_matched_txn_id IS NULL"""
+WHERE """ + UNMATCHED_TRANSFER
 
 DQ_UNCATEGORIZED_SHARE_SQL = _MODELS_SQL + """
 SELECT uncategorized_spend, total_spend,
