@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,17 +20,35 @@ def amount_number_text(text: Column) -> Column:
     return trim_white(F.regexp_replace(text, ",", ""))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def rounded_digits(number: Column) -> Column:
     """A number of any length, without its sign, rounded half to even on its digits."""
     part = lambda pattern: F.regexp_extract(number, pattern, 1)
-    whole, fraction = part(r"^[+-]?([0-9]*)"), part(r"\.([0-9]*)")
     exponent = F.coalesce(part(r"[eE]([+-]?[0-9]+)$").try_cast("int"), F.lit(0))
-    # zeros in front leave room for a carry and for a point left of all digits
-    front = F.greatest(F.lit(0), -F.length(whole) - exponent) + 2
-    digits = F.concat(F.repeat(F.lit("0"), front), whole, fraction)
-    point = front + F.length(whole) + exponent
-    digits = F.rpad(digits, F.greatest(F.length(digits), point + 2), "0")
-    kept, rest = F.substring(digits, F.lit(1), point + 2), F.substring(digits, point + 3, F.length(digits))
+    parts = F.struct(part(r"^[+-]?([0-9]*)").alias("whole"), part(r"\.([0-9]*)").alias("fraction"), exponent.alias("exponent"))
+    return let(parts, lambda n: let(_aligned(n), lambda d: let(_cut(d), _rounded)))
+
+
+def _aligned(n: Column) -> Column:
+    """All digits, and how many stand before the point.  Zeros in front leave room for a carry and for a point left of all digits."""
+    front = F.greatest(F.lit(0), -F.length(n["whole"]) - n["exponent"]) + 2
+    digits = F.concat(F.repeat(F.lit("0"), front), n["whole"], n["fraction"])
+    return F.struct(digits.alias("digits"), (front + F.length(n["whole"]) + n["exponent"]).alias("point"))
+
+
+def _cut(d: Column) -> Column:
+    """The digits up to the cents, and the rest."""
+    digits, end = d["digits"], d["point"] + 2
+    digits = F.rpad(digits, F.greatest(F.length(digits), end), "0")
+    return F.struct(F.substring(digits, F.lit(1), end).alias("kept"), F.substring(digits, end + 1, F.length(digits)).alias("rest"))
+
+
+def _rounded(c: Column) -> Column:
+    kept, rest = c["kept"], c["rest"]
     up = rest.rlike("^(5.*[1-9]|[6-9])") | (rest.rlike("^50*$") & kept.rlike("[13579]$"))
     before_nines = F.regexp_extract(kept, "^(.*[0-8])9*$", 1)
     last = (F.right(before_nines, F.lit(1)).cast("int") + 1).cast("string")
@@ -42,7 +62,10 @@ def canonical_amount(text: Column) -> Column:
 
     ``1.005`` -> ``1.00``, ``1.015`` -> ``1.02``, ``1,204.5`` -> ``1204.50``, ``-0`` -> ``-0.00``.
     """
-    cleaned = amount_number_text(text)
+    return let(amount_number_text(text), _canonical)
+
+
+def _canonical(cleaned: Column) -> Column:
     rounded = F.bround(cleaned.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)")
     short = F.when(cleaned.startswith("-") & (rounded == 0), F.lit("-0.00")).otherwise(rounded.cast("string"))
     sign = F.when(cleaned.startswith("-"), "-").otherwise("")

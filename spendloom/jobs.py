@@ -3,6 +3,11 @@
 Builds are shared within a session: the first job that needs the categorised
 rows, the fact table or a mart writes it under the shared folder, later jobs
 on the same unchanged tables read it back.
+
+With ``spark.spendloom.warehouse`` set to a folder, jobs that load, register or
+edit publish there, and all jobs read and go on from what is published; the
+tables in ``tables_dir`` only supply what the warehouse lacks.  Without it, each
+job starts from these tables and publishes to a warehouse of its own.
 """
 
 from __future__ import annotations
@@ -18,11 +23,15 @@ from spendloom.plans import categorize as cat
 from spendloom.plans import households as hh
 from spendloom.plans import ingest as ing
 from spendloom.plans import marts as mt
+from spendloom.plans import accounts as ac
+from spendloom.plans import history as hist
 from spendloom.plans import publish as pub
 from spendloom.plans import quality as dq
 from spendloom.plans import rules as rl
 from spendloom.plans import staging
-from spendloom.plans.build import Build
+from spendloom.plans.build import Build, write_table
+from spendloom.plans.incremental import RETURNED, incremental_refresh as refresh_months
+from spendloom.plans.warehouse import WAREHOUSE_CONF, Version, Warehouse, hadoop_path, session_warehouse
 from spendloom.session import new_run_dir
 from spendloom.sources import statements as stm
 from spendloom.streaming import ingest as stream_ingest
@@ -36,7 +45,7 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     """Modification time and size of every input table, so changed tables get a new build."""
     stamp = []
     for name in RAW_TABLES + SEED_TABLES:
-        fs, path = pub.hadoop_path(spark, table_path(tables_dir, name))
+        fs, path = hadoop_path(spark, table_path(tables_dir, name))
         if fs.exists(path):
             status = fs.getFileStatus(path)
             stamp.append((name, status.getModificationTime(), status.getLen()))
@@ -45,14 +54,22 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(stamp)
 
 
+def published(spark: SparkSession) -> tuple[Warehouse, Version | None]:
+    """The session's warehouse and its current version; none where the session names no warehouse."""
+    warehouse = session_warehouse(spark)
+    return warehouse, warehouse.current() if spark.conf.get(WAREHOUSE_CONF, None) else None
+
+
 def ledger_build(spark: SparkSession, tables_dir: str) -> Build:
-    """The session's build for ``tables_dir`` (made on first use)."""
+    """The published models, or else the session's build for ``tables_dir`` (made on first use)."""
+    warehouse, version = published(spark)
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _fingerprint(spark, tables_dir))
-    build = _BUILDS.get(key)
-    if build is None:
-        build = Build(spark, Ledger.read(spark, tables_dir))
-        _BUILDS[key] = build
-    return build
+    if version:
+        key = (*key, warehouse.root, version.number)
+    if key not in _BUILDS:
+        given = Ledger.read(spark, tables_dir)
+        _BUILDS[key] = warehouse.build(given, version) if version else Build(spark, given)
+    return _BUILDS[key]
 
 
 def forget_builds() -> None:
@@ -61,7 +78,9 @@ def forget_builds() -> None:
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> Ledger:
-    return Ledger.read(spark, tables_dir)
+    """The raw tables and seeds as published, or else those in ``tables_dir``."""
+    warehouse, version = published(spark)
+    return warehouse.ledger(Ledger.read(spark, tables_dir), version)
 
 
 # --- staging and categorisation ---------------------------------------------------------
@@ -402,12 +421,10 @@ DEFAULT_NEW_RULE = ("PAWPANTRY%", "Pawpantry", "Pets", 10)
 def refresh_publish(
     spark: SparkSession, tables_dir: str, ingest: bool = True, rebuild: bool = False, strict: bool = False
 ) -> DataFrame:
-    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
-    result = pub.refresh(
-        spark, warehouse, ledger(spark, tables_dir), statement_files(spark, tables_dir),
+    return pub.refresh(
+        spark, session_warehouse(spark), Ledger.read(spark, tables_dir), statement_files(spark, tables_dir),
         ingest=ingest, rebuild=rebuild, strict=strict,
-    )
-    return result.summary
+    ).summary
 
 
 def rebuild_after_rule_change(
@@ -418,20 +435,60 @@ def rebuild_after_rule_change(
 ) -> DataFrame:
     """Add one rule (and optionally a category), rebuild without ingest, keep the old result on failure."""
     cols = ["txn_id", "category", "category_source", "merchant_name", "matched_pattern"]
-    lg = ledger(spark, tables_dir)
-    old = ledger_build(spark, tables_dir).fact.select(*cols)
-    categories = lg.categories
-    if new_category is not None:
-        categories = categories.unionByName(spark.createDataFrame([new_category], categories.schema))
     proposal = spark.createDataFrame([rule], "pattern string, merchant_name string, category string, priority int")
-    if not rl.rule_conflicts(proposal, lg.merchant_rules, categories).isEmpty():
-        return old
-    rules = lg.merchant_rules.unionByName(proposal.select(*lg.merchant_rules.columns))
-    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
-    result = pub.refresh(spark, warehouse, lg.with_(merchant_rules=rules, categories=categories), ingest=False)
-    if not result.published:
-        return old
-    return result.build.fact.select(*cols)
+
+    def extended(lg: Ledger) -> Ledger | None:
+        """The ledger with the new rule and category; None if they have a problem."""
+        categories = lg.categories
+        if new_category is not None:
+            if not categories.where(F.col("category") == new_category[0]).isEmpty():
+                return None
+            categories = categories.unionByName(spark.createDataFrame([new_category], categories.schema))
+        if not rl.rule_conflicts(proposal, lg.merchant_rules, categories).isEmpty():
+            return None
+        return lg.with_(merchant_rules=lg.merchant_rules.unionByName(proposal.select(*lg.merchant_rules.columns)), categories=categories)
+
+    if extended(ledger(spark, tables_dir)) is not None:
+        result = pub.refresh(
+            spark, session_warehouse(spark), Ledger.read(spark, tables_dir), ingest=False, change=lambda lg: extended(lg) or lg
+        )
+        if result.published:
+            return result.build.fact.select(*cols)
+    return ledger_build(spark, tables_dir).fact.select(*cols)
+
+
+def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete the accounts table and publish it with the data that follow from it."""
+    files = statement_files(spark, tables_dir)
+    proposed = write_table(ac.completed_accounts(ledger(spark, tables_dir), files), os.path.join(new_run_dir(spark, "accounts"), "accounts"))
+    pub.refresh(
+        spark, session_warehouse(spark), Ledger.read(spark, tables_dir), ingest=False, change=lambda lg: ac.with_all_accounts(lg, files)
+    )
+    return proposed
+
+
+def save_rule_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save all sound rule drafts for good; returns the transactions whose category or merchant changed.
+
+    Drafts that aren't saved are listed with their problems in the table
+    ``judged_drafts`` of the published version.
+    """
+    files, drafts = statement_files(spark, tables_dir), read_table(spark, tables_dir, "rule_drafts")
+    before = ledger_build(spark, tables_dir).fact
+
+    def change(lg: Ledger) -> Ledger:
+        judged = rl.judged_drafts(drafts, lg.merchant_rules, lg.categories)
+        return ac.with_all_accounts(lg, files).with_(merchant_rules=rl.saved_rules(lg.merchant_rules, judged))
+
+    result = pub.refresh(spark, session_warehouse(spark), Ledger.read(spark, tables_dir), ingest=False, change=change)
+    return rl.changed_categories(before, result.build.fact if result.published else before)
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all statements month by month, as they arrived; one row for each month's version."""
+    given, files, warehouse = Ledger.read(spark, tables_dir), statement_files(spark, tables_dir), session_warehouse(spark)
+    hist.load_history(spark, warehouse, ac.with_all_accounts(given, files), files)
+    return hist.history(warehouse)
 
 
 def rules_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,8 +497,6 @@ def rules_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     has_duplicates = not rl.duplicate_rules(edited).isEmpty()
     result = rl.rules_cleaned(edited, has_duplicates)
     if not has_duplicates:
-        from spendloom.plans.build import write_table
-
         saved = write_table(result.drop("status"), os.path.join(new_run_dir(spark, "rules"), "merchant_rules"))
         return saved.withColumn("status", F.lit("ok"))
     return result
@@ -499,9 +554,5 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from spendloom.plans.incremental import RETURNED, incremental_refresh as refresh_months
-
-    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse"))
-    old = Build(spark, ledger(spark, tables_dir))
-    result = refresh_months(spark, warehouse, old, statement_files(spark, tables_dir))
+    result = refresh_months(spark, session_warehouse(spark), Ledger.read(spark, tables_dir), statement_files(spark, tables_dir))
     return result.fact.select(*RETURNED)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,3 +39,18 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: str, order: Sequence[s
     rank = F.struct("from_incoming", *[F.col(o) for o in order], F.struct(*rest))
     best = both.groupBy(key).agg(F.max_by(F.struct(*rest, "from_incoming"), rank).alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest], F.col("_r.from_incoming"))
+
+
+def latest(parts: Sequence[DataFrame], key: str, order: Sequence[str]) -> DataFrame:
+    """One row per key of tables written one after another: the last table with the key counts.
+
+    Within a table the largest ``order`` wins, then the largest row.  A single
+    table is returned as it is.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    columns = parts[0].columns
+    rest = F.struct(*(c for c in columns if c != key))
+    rows = reduce(DataFrame.unionByName, [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
+    best = rows.groupBy(key).agg(F.max_by(rest, F.struct("_part", *order, rest)).alias("_row"))
+    return best.select(key, "_row.*").select(*columns)

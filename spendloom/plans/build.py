@@ -10,6 +10,7 @@ lets a lost executor recompute from files, not from the raw exports.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,31 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode:
 
 
 class Build:
-    """Models of one ledger, materialised under ``out_dir`` as they are first needed."""
+    """Models of one ledger, materialised under ``out_dir`` as they are first needed.
 
-    def __init__(self, spark: SparkSession, ledger: Ledger, out_dir: str | None = None, max_days: int = 5):
+    ``ready`` holds models that exist already, with the folders of the fact table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, ledger: Ledger, out_dir: str | None = None, max_days: int = 5,
+        ready: Mapping[str, DataFrame] | None = None, fact_folders: Sequence[str] = (),
+    ):
         self.spark = spark
         self.ledger = ledger
         self.out_dir = out_dir or new_run_dir(spark, "build")
         self.max_days = max_days
+        self.ready = dict(ready or {})
+        self.fact_folders = fact_folders or [self.path("fact_transactions")]
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
+    def table(self, name: str, make: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        """The model ``name``, written the first time it is needed."""
+        if name not in self.ready:
+            self.ready[name] = write_table(make(), self.path(name), partition_by)
+        return self.ready[name]
+
     @cached_property
     def canonical(self) -> DataFrame:
         lg = self.ledger
@@ -61,8 +76,7 @@ class Build:
 
     @cached_property
     def categorized_full(self) -> DataFrame:
-        rows = cat.categorize(self.cleaned, self.ledger.merchant_rules, self.ledger.category_map)
-        return write_table(rows, self.path("categorized"))
+        return self.table("categorized", lambda: cat.categorize(self.cleaned, self.ledger.merchant_rules, self.ledger.category_map))
 
     @cached_property
     def categorized(self) -> DataFrame:
@@ -74,25 +88,21 @@ class Build:
 
     @cached_property
     def transfer_pairs(self) -> DataFrame:
-        pairs = fct.transfer_pairs(self.categorized_full, self.max_days)
-        return write_table(pairs, self.path("transfer_pairs"))
+        return self.table("transfer_pairs", lambda: fct.transfer_pairs(self.categorized_full, self.max_days))
 
     @cached_property
     def fact(self) -> DataFrame:
+        return self.table("fact_transactions", self._fact_rows, partition_by="txn_month").select(*fct.FACT_COLUMNS)
+
+    def _fact_rows(self) -> DataFrame:
         rows = fct.fact_transactions(
             self.categorized_full, self.transfer_pairs, self.ledger.accounts, self.ledger.categories
         )
         # range partitions on (month, id): balanced tasks, each writing files for one or two months
-        spread = rows.repartitionByRange(fact_partitions(self.spark), "txn_month", "txn_id")
-        written = write_table(spread, self.path("fact_transactions"), partition_by="txn_month")
-        return written.select(*fct.FACT_COLUMNS)
+        return rows.repartitionByRange(fact_partitions(self.spark), "txn_month", "txn_id")
 
     def mart(self, name: str) -> DataFrame:
-        cache = self.__dict__.setdefault("_marts", {})
-        if name not in cache:
-            builder = getattr(marts, name)
-            cache[name] = write_table(builder(self.fact), self.path(name))
-        return cache[name]
+        return self.table(name, lambda: getattr(marts, name)(self.fact))
 
     @property
     def monthly_spend(self) -> DataFrame:

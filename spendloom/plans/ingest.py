@@ -1,7 +1,7 @@
 """Loading statement files into the raw layout tables.
 
 discover -> layout -> drift -> records -> canonical amount -> occurrence ->
-content hash -> upsert into the raw tables, written as a new version.  With
+content hash -> rows of the load, merged into the raw tables on reading.  With
 ``strict`` any unknown header, undeclared column or unreadable amount or date
 stops the run before anything is written; without it such files are left out
 and such rows set aside in a quarantine table.
@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators.keys import content_hash, upsert, with_occurrence
+from spendloom.operators.keys import content_hash, latest, upsert, with_occurrence
 from spendloom.plans import build as bld
 from spendloom.sources import statements as st
 from spendloom.sources.statements import STATEMENTS_SQL
@@ -34,12 +36,15 @@ class IngestRejected(RuntimeError):
 def checked_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Records with non-empty amounts, their canonical amount and validity flags.
 
-    ``records`` (from ``parsed_records``) may be passed when it is already
-    materialised, so several summaries share one parse of the files.
+    ``records`` (from ``judged_records``) may be passed when it is already
+    materialised, so several steps share one parse of the files.
     """
-    rows = records if records is not None else st.parsed_records(statement_files)
-    rows = rows.where(F.coalesce(F.col("amount_text"), F.lit("")) != "")
-    return st.with_date_check(st.with_amount(rows))
+    rows = records if records is not None else judged_records(statement_files)
+    return rows.where(F.coalesce(F.col("amount_text"), F.lit("")) != "")
+
+
+def judged_records(statement_files: DataFrame) -> DataFrame:
+    return st.with_date_check(st.with_amount(st.parsed_records(statement_files)))
 
 
 def hashed_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -89,6 +94,16 @@ def incoming_raw(
     )
 
 
+RAW_ORDER = ("txn_hash", ["source_file", "source_line"])
+
+
+def changes(existing: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Incoming rows whose key is new or whose bank columns differ from the existing row's."""
+    values = F.struct("account_key", "occurrence_n", *columns)
+    known = existing.select("txn_hash", values.alias("_values"))
+    return incoming.withColumn("_now", values).join(known, "txn_hash", "left").where("NOT _values <=> _now").select(*existing.columns)
+
+
 def merge_dedup(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert on txn_hash; incoming wins, the latest (source_file, source_line) among incoming copies."""
     return upsert(existing, incoming, "txn_hash", ["source_file", "source_line"])
@@ -112,7 +127,8 @@ def problems(statement_files: DataFrame, records: DataFrame | None = None) -> Da
 
 @dataclass
 class IngestResult:
-    ledger: Ledger  # inputs with the raw tables replaced by the merged versions
+    ledger: Ledger  # inputs with the load merged into the raw tables
+    loads: dict[str, str]  # folder with the rows of this load, for each raw table
     merged: DataFrame  # returned rows: layout, txn_hash, account_key, occurrence_n, amount
     out_dir: str
     quarantine: DataFrame | None
@@ -126,11 +142,18 @@ def ingest_statements(
     out_dir: str | None = None,
     extracted_at: dt.datetime | None = None,
     mode: str = "errorifexists",
+    only_changes: bool = False,
 ) -> IngestResult:
-    """Merge every statement file into the raw tables and write them as a new version."""
+    """Load every statement file on top of the raw tables.
+
+    Only the rows of the load are written, one per key; the raw tables in the
+    result merge them with the earlier ones when they are read.  With
+    ``only_changes``, rows that the raw tables hold already, with equal values
+    in all bank columns, are not part of the load.
+    """
     # parse every file once; the check, the three layouts and the quarantine read the written records
     shared_dir(spark)
-    records = st.parsed_records(statement_files).checkpoint()
+    records = judged_records(statement_files).checkpoint()
     if strict:
         rejected = bld.write_table(problems(statement_files, records), new_run_dir(spark, "rejected"))
         found = rejected.groupBy("problem").agg(F.count("*").alias("n"), F.max("detail").alias("detail")).orderBy("problem").collect()
@@ -139,29 +162,32 @@ def ingest_statements(
             raise IngestRejected(f"statements rejected, no raw table written: {counts}; all in {rejected.inputFiles()[0].rpartition('/')[0]}")
     out_dir = out_dir or new_run_dir(spark, "raw")
     stamp = extracted_at or dt.datetime.now(dt.timezone.utc)
-    tables = {}
+    tables, loads = {}, {}
     for layout in LAYOUTS:
         existing = getattr(current, layout.table)
         existing = existing.select(*[
             F.col(c) if c in existing.columns else F.lit(None).cast("string").alias(c) for c in raw_columns(layout)
         ])
-        merged = merge_dedup(existing, incoming_raw(statement_files, layout.name, stamp, records=records))
-        tables[layout.table] = bld.write_table(
-            merged.select(*raw_columns(layout)), os.path.join(out_dir, layout.table), mode=mode
-        )
+        incoming = incoming_raw(statement_files, layout.name, stamp, records=records)
+        if only_changes:
+            incoming = changes(existing, incoming, layout.columns)
+        load = latest([existing.limit(0), incoming], *RAW_ORDER)
+        loads[layout.table] = os.path.join(out_dir, layout.table)
+        tables[layout.table] = latest([existing, bld.write_table(load, loads[layout.table], mode=mode)], *RAW_ORDER)
     quarantine = None
     if not strict:
         quarantine = bld.write_table(
             quarantine_bad_rows(statement_files, records), os.path.join(out_dir, "quarantine"), mode=mode
         )
     new_ledger = current.with_(**tables)
-    returned = None
-    for layout in LAYOUTS:
-        part = tables[layout.table].select(
-            F.lit(layout.name).alias("layout"), "txn_hash", "account_key", "occurrence_n", "amount"
-        )
-        returned = part if returned is None else returned.unionByName(part)
-    return IngestResult(new_ledger, returned, out_dir, quarantine)
+    return IngestResult(new_ledger, loads, merged_rows(new_ledger), out_dir, quarantine)
+
+
+def merged_rows(ledger: Ledger) -> DataFrame:
+    """Keys, identity and amount of all raw rows, with their layout."""
+    return reduce(DataFrame.unionByName, [
+        getattr(ledger, own.table).select(F.lit(own.name).alias("layout"), *RETURNED[1:]) for own in LAYOUTS
+    ])
 
 
 def empty_raw(spark: SparkSession, layout_name: str) -> DataFrame:
@@ -193,7 +219,7 @@ def ingest_summary(statement_files: DataFrame, current: Ledger) -> DataFrame:
     files = st.with_layout(statement_files).select("path", "rel_path", "layout")
     drift = st.schema_drift(statement_files).select("path").distinct().withColumn("_drift", F.lit(True))
     # the files are parsed once; every count below reads the written records
-    recs = st.parsed_records(statement_files).drop("_fields", "_cols").checkpoint()
+    recs = judged_records(statement_files).drop("_fields", "_cols").checkpoint()
     per_file = recs.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.coalesce(F.col("amount_text"), F.lit("")) == "").alias("dropped"),

@@ -11,9 +11,9 @@ from reference import duck
 
 from spendloom import jobs
 from spendloom.plans import categorize, fact, ingest, marts
-from spendloom.plans import publish as pub
 from spendloom.plans.build import Build
 from spendloom.plans.incremental import RETURNED, incremental_refresh
+from spendloom.plans.warehouse import Warehouse
 from spendloom.session import new_run_dir
 
 CASES = [
@@ -38,9 +38,8 @@ def test_odd_matches_reference_sql(spark, odd_dir, job, sql):
 
 
 def test_odd_incremental_equals_full_rebuild(spark, odd_dir):
-    warehouse = pub.Warehouse(spark, new_run_dir(spark, "warehouse-odd"))
-    old = Build(spark, jobs.ledger(spark, odd_dir))
-    result = incremental_refresh(spark, warehouse, old, jobs.statement_files(spark, odd_dir))
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse-odd"))
+    result = incremental_refresh(spark, warehouse, jobs.ledger(spark, odd_dir), jobs.statement_files(spark, odd_dir))
     full_ledger = ingest.ingest_statements(
         spark, jobs.statement_files(spark, odd_dir), jobs.ledger(spark, odd_dir), strict=False
     ).ledger

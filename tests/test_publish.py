@@ -7,8 +7,8 @@ import datetime as dt
 from builders import CATEGORIES, ledger, listing
 
 from spendloom.plans import publish as pub
-from spendloom.plans.build import Build
 from spendloom.plans.incremental import incremental_refresh
+from spendloom.plans.warehouse import Warehouse
 from spendloom.session import new_run_dir
 
 RULES = [("MARKET%", "Market", "Groceries", 10), ("PAYMENT%", "Card payment", "Transfer", 1)]
@@ -29,7 +29,7 @@ def clean_ledger(spark):
 
 
 def test_publish_then_failed_refresh_keeps_pointer(spark):
-    wh = pub.Warehouse(spark, new_run_dir(spark, "warehouse-test"))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse-test"))
     ok = pub.refresh(spark, wh, clean_ledger(spark), ingest=False)
     assert ok.published
     assert wh.current() == ok.version
@@ -46,12 +46,11 @@ def test_publish_then_failed_refresh_keeps_pointer(spark):
 
 
 def test_readers_of_an_incremental_version_see_all_months(spark):
-    wh = pub.Warehouse(spark, new_run_dir(spark, "warehouse-test"))
-    old = Build(spark, clean_ledger(spark))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse-test"))
     # made-up export with one purchase in a new month
     header = "Details,Posting Date,Description,Amount,Type,Balance,Check or Slip #"
     files = listing(spark, [("/statements/k1/feb.csv", f"{header}\nDEBIT,02/03/2025,MARKET TWO,-5.00,DEBIT_CARD,1.00,,\n")])
-    result = incremental_refresh(spark, wh, old, files)
+    result = incremental_refresh(spark, wh, clean_ledger(spark), files)
     assert result.published and result.affected_months == [dt.date(2025, 2, 1)]
     rows = wh.read("fact_transactions")
     assert rows.count() == 4 and rows.exceptAll(result.fact).isEmpty()
@@ -61,7 +60,7 @@ def test_error_test_blocks_publish(spark):
     lg = clean_ledger(spark)
     # an account missing from accounts breaks a relationship test (error level)
     lg = lg.with_(accounts=lg.accounts.where("account_key = 'c1'"))
-    wh = pub.Warehouse(spark, new_run_dir(spark, "warehouse-test"))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse-test"))
     result = pub.refresh(spark, wh, lg, ingest=False)
     assert not result.published
     assert wh.current() is None

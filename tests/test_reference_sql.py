@@ -8,10 +8,11 @@ from reference import duck
 
 from spendloom import jobs
 from spendloom.operators import privacy
-from spendloom.plans import analytics, categorize, fact, ingest, marts, quality, rules, staging
+from spendloom.plans import accounts, analytics, categorize, fact, ingest, marts, quality, rules, staging
 from spendloom.sources import statements
 
 CASES = [
+    (jobs.register_accounts, accounts.REGISTER_ACCOUNTS_SQL),
     (jobs.stage_checking, staging.STAGE_CHECKING_SQL),
     (jobs.stage_card, staging.STAGE_CARD_SQL),
     (jobs.stage_amex, staging.STAGE_AMEX_SQL),
