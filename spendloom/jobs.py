@@ -34,6 +34,7 @@ from spendloom.plans.incremental import RETURNED, incremental_refresh as refresh
 from spendloom.plans.warehouse import WAREHOUSE_CONF, Version, Warehouse, hadoop_path, session_warehouse
 from spendloom.session import new_run_dir
 from spendloom.sources import statements as stm
+from spendloom.sources.layouts import OTHER_BANK, Layout
 from spendloom.streaming import ingest as stream_ingest
 from spendloom.streaming import monthly_spend as stream_spend
 from spendloom.tables import RAW_TABLES, SEED_TABLES, Ledger, read_table, table_path
@@ -484,6 +485,24 @@ def save_rule_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.changed_categories(before, result.build.fact if result.published else before)
 
 
+def add_bank_format(spark: SparkSession, tables_dir: str, layout: Layout = OTHER_BANK) -> DataFrame:
+    """Load and publish the exports of one more layout; returns its categorised transactions.
+
+    The version's table ``left_out`` lists statement files with an unknown header
+    or an undeclared column.
+    """
+    files = statement_files(spark, tables_dir)
+    result = pub.refresh(
+        spark, session_warehouse(spark), Ledger.read(spark, tables_dir).with_layout(layout), files, strict=False,
+        change=lambda lg: ac.with_all_accounts(lg, files),
+    )
+    ids = result.build.ledger.table(layout.table).select(F.col("txn_hash").alias("txn_id"))
+    return result.build.categorized.join(ids, "txn_id", "left_semi").select(
+        "txn_id", "account_key", "institution", "txn_date", F.trim("raw_description").alias("description"),
+        "amount", "merchant_name", "category", "category_source",
+    )
+
+
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all statements month by month, as they arrived; one row for each month's version."""
     given, files, warehouse = Ledger.read(spark, tables_dir), statement_files(spark, tables_dir), session_warehouse(spark)

@@ -68,7 +68,7 @@ class Build:
     @cached_property
     def canonical(self) -> DataFrame:
         lg = self.ledger
-        return staging.union_accounts(lg.raw_checking, lg.raw_card, lg.raw_amex)
+        return staging.union_accounts(*map(lg.table, lg.raw_tables), layouts=lg.layouts)
 
     @cached_property
     def cleaned(self) -> DataFrame:

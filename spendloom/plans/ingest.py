@@ -22,7 +22,7 @@ from spendloom.operators.keys import content_hash, latest, upsert, with_occurren
 from spendloom.plans import build as bld
 from spendloom.sources import statements as st
 from spendloom.sources.statements import STATEMENTS_SQL
-from spendloom.sources.layouts import BY_NAME, LAYOUTS, raw_columns, raw_schema
+from spendloom.sources.layouts import BY_NAME, LAYOUTS, Layout, raw_columns, raw_schema
 from spendloom.session import new_run_dir, shared_dir
 from spendloom.tables import Ledger
 
@@ -43,8 +43,8 @@ def checked_rows(statement_files: DataFrame, records: DataFrame | None = None) -
     return rows.where(F.coalesce(F.col("amount_text"), F.lit("")) != "")
 
 
-def judged_records(statement_files: DataFrame) -> DataFrame:
-    return st.with_date_check(st.with_amount(st.parsed_records(statement_files)))
+def judged_records(statement_files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    return st.with_date_check(st.with_amount(st.parsed_records(statement_files, layouts)))
 
 
 def hashed_rows(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -74,18 +74,18 @@ def quarantine_bad_rows(statement_files: DataFrame, records: DataFrame | None =
 
 def incoming_raw(
     statement_files: DataFrame,
-    layout_name: str,
+    layout: str | Layout,
     extracted_at: dt.datetime,
     require_date: bool = True,
     records: DataFrame | None = None,
 ) -> DataFrame:
     """Good rows of one layout shaped as its raw table (amount in canonical form)."""
-    layout = BY_NAME[layout_name]
-    rows = hashed_rows(statement_files, records).where(F.col("layout") == layout_name)
+    layout = BY_NAME[layout] if isinstance(layout, str) else layout
+    rows = hashed_rows(statement_files, records).where(F.col("layout") == layout.name)
     if require_date:
         rows = rows.where(F.col("date_ok"))
     values = [
-        F.col("amount").alias(c) if c == "amount" else st.column_value(c).alias(c) for c in layout.columns
+        F.col("amount").alias(c) if c == layout.amount_column else st.column_value(c).alias(c) for c in layout.columns
     ]
     return rows.select(
         "txn_hash", "account_key", *values, "occurrence_n", "source_file", "source_line",
@@ -109,13 +109,13 @@ def merge_dedup(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return upsert(existing, incoming, "txn_hash", ["source_file", "source_line"])
 
 
-def problems(statement_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def problems(statement_files: DataFrame, records: DataFrame | None = None, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """What a strict load refuses: unknown headers, undeclared columns, unreadable rows."""
-    files = st.with_layout(statement_files)
+    files = st.with_layout(statement_files, layouts)
     unknown = files.where(F.col("layout").isNull()).select(
         "path", F.lit("unknown_layout").alias("problem"), F.lit(None).cast("string").alias("detail")
     )
-    drift = st.schema_drift(statement_files).select(
+    drift = st.schema_drift(statement_files, layouts).select(
         "path", F.lit("drift").alias("problem"), F.concat_ws(".", "layout", "column_name").alias("detail")
     )
     bad = quarantine_bad_rows(statement_files, records).select(
@@ -153,9 +153,9 @@ def ingest_statements(
     """
     # parse every file once; the check, the three layouts and the quarantine read the written records
     shared_dir(spark)
-    records = judged_records(statement_files).checkpoint()
+    records = judged_records(statement_files, current.layouts).checkpoint()
     if strict:
-        rejected = bld.write_table(problems(statement_files, records), new_run_dir(spark, "rejected"))
+        rejected = bld.write_table(problems(statement_files, records, current.layouts), new_run_dir(spark, "rejected"))
         found = rejected.groupBy("problem").agg(F.count("*").alias("n"), F.max("detail").alias("detail")).orderBy("problem").collect()
         if found:
             counts = "; ".join(f"{r.n} {r.problem}{f' (such as {r.detail})' if r.detail else ''}" for r in found)
@@ -163,12 +163,12 @@ def ingest_statements(
     out_dir = out_dir or new_run_dir(spark, "raw")
     stamp = extracted_at or dt.datetime.now(dt.timezone.utc)
     tables, loads = {}, {}
-    for layout in LAYOUTS:
-        existing = getattr(current, layout.table)
+    for layout in current.layouts:
+        existing = current.table(layout.table)
         existing = existing.select(*[
             F.col(c) if c in existing.columns else F.lit(None).cast("string").alias(c) for c in raw_columns(layout)
         ])
-        incoming = incoming_raw(statement_files, layout.name, stamp, records=records)
+        incoming = incoming_raw(statement_files, layout, stamp, records=records)
         if only_changes:
             incoming = changes(existing, incoming, layout.columns)
         load = latest([existing.limit(0), incoming], *RAW_ORDER)
@@ -179,6 +179,9 @@ def ingest_statements(
         quarantine = bld.write_table(
             quarantine_bad_rows(statement_files, records), os.path.join(out_dir, "quarantine"), mode=mode
         )
+        left_out = problems(statement_files, records, current.layouts).where("problem IN ('unknown_layout', 'drift')")
+        loads["left_out"] = os.path.join(out_dir, "left_out")
+        bld.write_table(left_out, loads["left_out"], mode=mode)
     new_ledger = current.with_(**tables)
     return IngestResult(new_ledger, loads, merged_rows(new_ledger), out_dir, quarantine)
 
@@ -186,13 +189,14 @@ def ingest_statements(
 def merged_rows(ledger: Ledger) -> DataFrame:
     """Keys, identity and amount of all raw rows, with their layout."""
     return reduce(DataFrame.unionByName, [
-        getattr(ledger, own.table).select(F.lit(own.name).alias("layout"), *RETURNED[1:]) for own in LAYOUTS
+        ledger.table(own.table).select(F.lit(own.name).alias("layout"), *RETURNED[1:-1], F.col(own.amount_column).alias("amount")) for own in ledger.layouts
     ])
 
 
-def empty_raw(spark: SparkSession, layout_name: str) -> DataFrame:
-    """An empty raw table with every declared column (for a rebuild from nothing)."""
-    return spark.createDataFrame([], raw_schema(BY_NAME[layout_name]))
+def without_rows(ledger: Ledger) -> Ledger:
+    """The ledger with empty raw tables that have every declared column (for a rebuild from nothing)."""
+    spark = ledger.accounts.sparkSession
+    return ledger.with_(**{own.table: spark.createDataFrame([], raw_schema(own)) for own in ledger.layouts})
 
 
 def loaded_sources(raw_tables: list[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ test that needs its value, and all findings are counted together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,11 +159,12 @@ def dq_uncategorized_share(fact: DataFrame, threshold: float = 0.05) -> DataFram
     )
 
 
-def findings(models: Mapping[str, DataFrame]) -> DataFrame:
+def findings(models: Mapping[str, DataFrame], institutions: Collection[str] = ()) -> DataFrame:
     """(test, value, role): what each row of each model contributes to each test, one scan for each model.
 
     role 'row' is a failing row; 'unique' and 'value' are values to count and to
-    judge; 'child' values need an equal one with role 'parent'.
+    judge; 'child' values need an equal one with role 'parent'.  ``institutions``
+    are allowed beside the usual ones.
     """
     found: dict[str, list[Column]] = {}
 
@@ -181,6 +182,7 @@ def findings(models: Mapping[str, DataFrame]) -> DataFrame:
         add(child, f"relationships:{child}.{column}", "child", F.col(column))
         add(parent, f"relationships:{child}.{column}", "parent", F.col(key))
     for model, column, allowed in ACCEPTED_VALUES_TESTS:
+        allowed = {*allowed, *institutions} if column == "institution" else allowed
         add(model, f"accepted_values:{model}.{column}", "value", F.when(~F.col(column).isin(list(allowed)), F.col(column)))
     add("fact_transactions", "dq_card_inflows", "row", failing(F.expr(CARD_INFLOW)))
     add("fact_transactions", "dq_unmatched_transfers", "row", failing(F.expr(UNMATCHED_TRANSFER)))
@@ -196,10 +198,10 @@ def severities() -> dict[str, str]:
     return dict.fromkeys([*errors, "dq_card_inflows"], "error") | dict.fromkeys(["dq_unmatched_transfers", "dq_uncategorized_share"], "warn")
 
 
-def dq_summary(models: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+def dq_summary(models: Mapping[str, DataFrame], fact: DataFrame, institutions: Collection[str] = ()) -> DataFrame:
     """Failures per test with severity; the last row '_all' sums them and says whether to block."""
     has = lambda role: F.count_if(F.col("role") == role)
-    values = findings({**models, "fact_transactions": fact}).groupBy("test", "value").agg(
+    values = findings({**models, "fact_transactions": fact}, institutions).groupBy("test", "value").agg(
         has("row").alias("rows"),
         ((has("unique") > 1) | (has("value") > 0) | (has("child") > 0) & (has("parent") == 0)).cast("long").alias("bad"),
     )

@@ -8,11 +8,15 @@ source_file, extracted_at.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import us_date
 from spendloom.functions.text import clean_description
+from spendloom.sources.layouts import BY_NAME, LAYOUTS, Layout
 
 AMOUNT = "decimal(12,2)"
 CANONICAL_COLUMNS = [
@@ -22,70 +26,46 @@ CANONICAL_COLUMNS = [
 ]
 
 
-def stage_checking(raw_checking: DataFrame) -> DataFrame:
-    """Checking export rows; money out is already negative."""
-    return raw_checking.select(
-        F.col("txn_hash").alias("txn_id"),
-        "account_key",
-        F.lit("chase").alias("institution"),
-        us_date(F.col("posting_date")).alias("txn_date"),
-        F.trim("description").alias("description"),
-        F.col("description").alias("raw_description"),
-        F.col("amount").cast(AMOUNT).alias("amount"),
-        F.col("type").alias("bank_type"),
-        F.lit(None).cast("string").alias("bank_category"),
-        "source_file",
-        "extracted_at",
-    )
+def merchant_part(description) -> "F.Column":
+    """Merchant part of a padded description (text before 2+ blanks)."""
+    head = F.regexp_extract(description, r"(?s)^(.*?)\s{2,}", 1)
+    return F.coalesce(F.nullif(head, F.lit("")), F.trim(description))
 
 
-def stage_card(raw_card: DataFrame) -> DataFrame:
-    """Card export rows dated by transaction date; purchases already negative."""
-    return raw_card.select(
+def stage(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Canonical rows of one layout's raw table, as the layout declares them."""
+    description, amount = F.col(layout.description_column), F.col(layout.amount_column).cast(AMOUNT)
+    optional = lambda name: F.col(name) if name else F.lit(None).cast("string")
+    return raw.select(
         F.col("txn_hash").alias("txn_id"),
         "account_key",
-        F.lit("chase").alias("institution"),
-        us_date(F.col("transaction_date")).alias("txn_date"),
-        F.trim("description").alias("description"),
-        F.col("description").alias("raw_description"),
-        F.col("amount").cast(AMOUNT).alias("amount"),
-        F.col("type").alias("bank_type"),
-        F.nullif(F.col("category"), F.lit("")).alias("bank_category"),
+        F.lit(layout.institution).alias("institution"),
+        us_date(F.col(layout.date_column)).alias("txn_date"),
+        (merchant_part(description) if layout.padded_description else F.trim(description)).alias("description"),
+        description.alias("raw_description"),
+        (-amount if layout.money_out_positive else amount).alias("amount"),
+        optional(layout.type_column).alias("bank_type"),
+        F.nullif(optional(layout.label_column), F.lit("")).alias("bank_category"),
         "source_file",
         "extracted_at",
     )
 
 
-def amex_merchant(description) -> "F.Column":
-    """Merchant part of a padded charge-card description (text before 2+ blanks)."""
-    head = F.regexp_extract(description, r"(?s)^(.*?)\s{2,}", 1)
-    return F.coalesce(F.nullif(head, F.lit("")), F.trim(description))
+def stage_checking(raw_checking: DataFrame) -> DataFrame:
+    return stage(raw_checking, BY_NAME["chase_checking"])
+
+
+def stage_card(raw_card: DataFrame) -> DataFrame:
+    return stage(raw_card, BY_NAME["chase_card"])
 
 
 def stage_amex(raw_amex: DataFrame) -> DataFrame:
-    """Charge-card rows: charges are positive in the export, so the sign flips."""
-    return raw_amex.select(
-        F.col("txn_hash").alias("txn_id"),
-        "account_key",
-        F.lit("amex").alias("institution"),
-        us_date(F.col("date")).alias("txn_date"),
-        amex_merchant(F.col("description")).alias("description"),
-        F.col("description").alias("raw_description"),
-        (-F.col("amount").cast(AMOUNT)).alias("amount"),
-        F.lit(None).cast("string").alias("bank_type"),
-        F.nullif(F.col("category"), F.lit("")).alias("bank_category"),
-        "source_file",
-        "extracted_at",
-    )
+    return stage(raw_amex, BY_NAME["amex"])
 
 
-def union_accounts(raw_checking: DataFrame, raw_card: DataFrame, raw_amex: DataFrame) -> DataFrame:
-    """All canonical rows of the three layouts (bag union, nothing merged)."""
-    return (
-        stage_checking(raw_checking)
-        .unionByName(stage_card(raw_card))
-        .unionByName(stage_amex(raw_amex))
-    )
+def union_accounts(*raw_tables: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """All canonical rows of the layouts' raw tables, given in the order of the layouts (bag union, nothing merged)."""
+    return reduce(DataFrame.unionByName, map(stage, raw_tables, layouts))
 
 
 def with_clean_description(canonical: DataFrame) -> DataFrame:

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators.keys import latest
 from spendloom.plans.build import Build
 from spendloom.plans.fact import FACT_COLUMNS
+from spendloom.plans.ingest import RAW_ORDER
 from spendloom.session import new_run_dir
-from spendloom.tables import RAW_TABLES, SEED_TABLES, Ledger
+from spendloom.tables import SEED_TABLES, Ledger
 
-# Tables that later folders add rows to or replace rows of, with their keys.
-KEYED = dict.fromkeys(RAW_TABLES, "txn_hash") | {"categorized": "txn_id"}
 WAREHOUSE_CONF = "spark.spendloom.warehouse"
 MODELS = ("categorized", "transfer_pairs", "fact_transactions", "monthly_spend", "merchant_dim", "subscriptions", "uncategorized_todo")
 
@@ -128,19 +127,19 @@ class Warehouse:
         return Version(number, tables, notes)
 
     def read(self, table: str, version: Version | None = None) -> DataFrame:
-        """A table of the current (or another) version.  Of rows with the same key in KEYED tables, the last load's counts."""
+        """A table of the current (or another) version.  Of raw or categorised rows with the same key, the last load's counts."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        if table in KEYED:
-            order = ["source_file", "source_line"] if table in RAW_TABLES else []
-            return latest([self.spark.read.parquet(f) for f in version.tables[table]], KEYED[table], order)
+        if table.startswith("raw_") or table == "categorized":
+            key = ("txn_id", []) if table == "categorized" else RAW_ORDER
+            return latest([self.spark.read.parquet(f) for f in version.tables[table]], *key)
         rows = read_folders(self.spark, version.tables[table])
         return rows.select(*FACT_COLUMNS) if table == "fact_transactions" else rows
 
     def ledger(self, given: Ledger, version: Version | None) -> Ledger:
         """The version's raw tables and seeds; ``given`` where it has none."""
-        return given.with_(**{n: self.read(n, version) for n in RAW_TABLES + SEED_TABLES if version and n in version.tables})
+        return given.with_(**{n: self.read(n, version) for n in given.raw_tables + SEED_TABLES if version and n in version.tables})
 
     def build(self, given: Ledger, version: Version) -> Build:
         """The version's models, to read or to go on from."""

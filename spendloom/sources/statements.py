@@ -18,13 +18,15 @@ are files; a file is never split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import canonical_amount
 from spendloom.functions.dates import try_us_date
 from spendloom.functions.text import WHITE, snake_case, trim_white
-from spendloom.sources.layouts import BY_NAME, LAYOUTS
+from spendloom.sources.layouts import BY_NAME, LAYOUTS, Layout
 
 # A quote opens a cell only at the cell's start; elsewhere it is a character like any other.
 CELL = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
@@ -75,22 +77,22 @@ def header_names(content: Column) -> Column:
     return F.transform(F.split(first, ","), lambda n: trim_white(n))
 
 
-def layout_of(names: Column) -> Column:
+def layout_of(names: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
     """The first layout whose signature names all occur in the header (exact, case-sensitive)."""
     expr = F.lit(None).cast("string")
-    for layout in reversed(LAYOUTS):
+    for layout in reversed(layouts):
         sig = F.array(*[F.lit(s) for s in layout.signature])
         has_all = F.size(F.array_except(sig, names)) == 0
         expr = F.when(has_all, F.lit(layout.name)).otherwise(expr)
     return expr
 
 
-def with_layout(statement_files: DataFrame) -> DataFrame:
+def with_layout(statement_files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Listing columns plus content, header names and layout (null when unknown or empty)."""
     files = with_account(statement_files)
     names = F.when(F.coalesce(F.length("content"), F.lit(0)) > 0, header_names(F.col("content")))
     return files.withColumn("_names", names).withColumn(
-        "layout", F.when(F.col("_names").isNotNull(), layout_of(F.col("_names")))
+        "layout", F.when(F.col("_names").isNotNull(), layout_of(F.col("_names"), layouts))
     )
 
 
@@ -102,28 +104,28 @@ def layout_detect(statement_files: DataFrame) -> DataFrame:
     )
 
 
-def _declared(layout_col: Column) -> Column:
+def _declared(layout_col: Column, layouts: Sequence[Layout]) -> Column:
     expr = F.array().cast("array<string>")
-    for layout in LAYOUTS:
+    for layout in layouts:
         expr = F.when(layout_col == layout.name, F.array(*[F.lit(c) for c in layout.columns])).otherwise(expr)
     return expr
 
 
-def _undeclared() -> Column:
+def _undeclared(layouts: Sequence[Layout]) -> Column:
     """Header columns, in snake case, that the file's layout does not declare."""
     named = F.filter(F.transform("_names", snake_case), lambda c: c != "")
-    return F.array_except(named, _declared(F.col("layout")))
+    return F.array_except(named, _declared(F.col("layout"), layouts))
 
 
-def schema_drift(statement_files: DataFrame) -> DataFrame:
+def schema_drift(statement_files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """(path, layout, column_name) for every header column the layout does not declare."""
-    files = with_layout(statement_files).where(F.col("layout").isNotNull())
-    return files.select("path", "layout", F.explode(_undeclared()).alias("column_name"))
+    files = with_layout(statement_files, layouts).where(F.col("layout").isNotNull())
+    return files.select("path", "layout", F.explode(_undeclared(layouts)).alias("column_name"))
 
 
-def loadable_files(statement_files: DataFrame) -> DataFrame:
+def loadable_files(statement_files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Files with a known layout and no drift, with their header and content."""
-    return with_layout(statement_files).where(F.col("layout").isNotNull() & (F.size(_undeclared()) == 0))
+    return with_layout(statement_files, layouts).where(F.col("layout").isNotNull() & (F.size(_undeclared(layouts)) == 0))
 
 
 def _unquote(field: Column) -> Column:
@@ -156,28 +158,29 @@ def records(files: DataFrame) -> DataFrame:
     )
 
 
-def column_value(name: str) -> Column:
+def column_value(name: str | Column) -> Column:
     """A declared column's cell, found by its position in the file's header."""
     pos = F.array_position(F.col("_cols"), F.lit(name)).cast("int")
     return _cell(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
 
 
-def date_column_value() -> Column:
-    expr = F.lit(None).cast("string")
-    for layout in LAYOUTS:
-        expr = F.when(F.col("layout") == layout.name, column_value(layout.date_column)).otherwise(expr)
-    return expr
+def layout_value(role: str, layouts: Sequence[Layout]) -> Column:
+    """The cell of the column that plays ``role`` in the file's layout, such as 'date_column'."""
+    name = F.lit(None).cast("string")
+    for layout in layouts:
+        name = F.when(F.col("layout") == layout.name, getattr(layout, role)).otherwise(name)
+    return column_value(name)
 
 
-def parsed_records(statement_files: DataFrame) -> DataFrame:
+def parsed_records(statement_files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Records of loadable files with the hash inputs, before dropping empty amounts."""
-    rec = records(loadable_files(statement_files))
+    rec = records(loadable_files(statement_files, layouts))
     return rec.select(
         F.col("rel_path").alias("source_file"),
         "source_line", "layout", "account_key", "path", "mtime", "_fields", "_cols",
-        date_column_value().alias("date_text"),
-        column_value("description").alias("description"),
-        column_value("amount").alias("amount_text"),
+        layout_value("date_column", layouts).alias("date_text"),
+        layout_value("description_column", layouts).alias("description"),
+        layout_value("amount_column", layouts).alias("amount_text"),
     )
 
 

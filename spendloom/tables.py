@@ -8,11 +8,13 @@ Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.session import ensure_utc
+from spendloom.sources.layouts import LAYOUTS, Layout, raw_schema
 
 RAW_TABLES = ("raw_checking", "raw_card", "raw_amex")
 SEED_TABLES = ("merchant_rules", "category_map", "categories", "accounts")
@@ -39,11 +41,27 @@ class Ledger:
     categories: DataFrame
     accounts: DataFrame
 
+    layouts: tuple[Layout, ...] = LAYOUTS
+    added: Mapping[str, DataFrame] = field(default_factory=dict)  # raw tables of further layouts
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Ledger":
         return cls(**{n: read_table(spark, folder, n) for n in RAW_TABLES + SEED_TABLES})
 
+    @property
+    def raw_tables(self) -> tuple[str, ...]:
+        return tuple(layout.table for layout in self.layouts)
+
+    def table(self, name: str) -> DataFrame:
+        return self.added[name] if name in self.added else getattr(self, name)
+
     def with_(self, **changes) -> "Ledger":
-        values = {n: getattr(self, n) for n in RAW_TABLES + SEED_TABLES}
-        values.update(changes)
-        return Ledger(**values)
+        """This ledger with some tables replaced."""
+        own = {f.name for f in fields(self)}
+        added = {n: table for n, table in changes.items() if n not in own}
+        return replace(self, **{n: table for n, table in changes.items() if n in own}, added={**self.added, **added})
+
+    def with_layout(self, layout: Layout) -> "Ledger":
+        """This ledger with one more layout, tried after all others, and its raw table, still empty."""
+        empty = self.accounts.sparkSession.createDataFrame([], raw_schema(layout))
+        return replace(self, layouts=(*self.layouts, layout), added={**self.added, layout.table: empty})
