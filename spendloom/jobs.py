@@ -13,12 +13,14 @@ job starts from these tables and publishes to a warehouse of its own.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators import privacy as pv
 from spendloom.plans import analytics as an
+from spendloom.plans import balances as bal
 from spendloom.plans import categorize as cat
 from spendloom.plans import households as hh
 from spendloom.plans import ingest as ing
@@ -351,13 +353,38 @@ def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.quarantine_bad_rows(statement_files(spark, tables_dir))
+    bad = ing.quarantine_bad_rows(statement_files(spark, tables_dir))
+    return write_table(bad, os.path.join(new_run_dir(spark, "quarantine"), "quarantine"))
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.ingest_summary(statement_files(spark, tables_dir), ledger(spark, tables_dir))
 
 
+def load_statement_folder(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Load the exports below ``folder`` (one folder for each account) and publish the raw tables.
+
+    Returns every key of the merged tables; ``in_folder`` tells those that the
+    folder holds.  The version's tables ``left_out`` and ``quarantine`` list what
+    wasn't loaded.
+    """
+    loaded = pub.load(spark, session_warehouse(spark), Ledger.read(spark, tables_dir), stm.account_exports(spark, folder))
+    parts = []
+    for layout in loaded.ledger.layouts:
+        own = spark.read.parquet(loaded.loads[layout.table]).select("txn_hash", F.lit(True).alias("_here"))
+        parts.append(loaded.ledger.table(layout.table).join(own, "txn_hash", "left").select(
+            F.lit(layout.name).alias("layout"), "txn_hash", "account_key", "occurrence_n", "amount",
+            F.coalesce("_here", F.lit(False)).alias("in_folder"), "source_file",
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def balance_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the checking accounts' running balance, once all statement files are loaded."""
+    loaded = ing.ingest_statements(spark, statement_files(spark, tables_dir), ledger(spark, tables_dir), strict=False)
+    return bal.balance_gaps(loaded.ledger.raw_checking)
+
+
 def ingest_statements(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     result = ing.ingest_statements(spark, statement_files(spark, tables_dir), ledger(spark, tables_dir), strict)
     return result.merged

@@ -128,7 +128,7 @@ def problems(statement_files: DataFrame, records: DataFrame | None = None, layou
 @dataclass
 class IngestResult:
     ledger: Ledger  # inputs with the load merged into the raw tables
-    loads: dict[str, str]  # folder with the rows of this load, for each raw table
+    loads: dict[str, str]  # folders with the rows of this load, the rows set aside and the files left out
     merged: DataFrame  # returned rows: layout, txn_hash, account_key, occurrence_n, amount
     out_dir: str
     quarantine: DataFrame | None
@@ -176,9 +176,8 @@ def ingest_statements(
         tables[layout.table] = latest([existing, bld.write_table(load, loads[layout.table], mode=mode)], *RAW_ORDER)
     quarantine = None
     if not strict:
-        quarantine = bld.write_table(
-            quarantine_bad_rows(statement_files, records), os.path.join(out_dir, "quarantine"), mode=mode
-        )
+        loads["quarantine"] = os.path.join(out_dir, "quarantine")
+        quarantine = bld.write_table(quarantine_bad_rows(statement_files, records), loads["quarantine"], mode=mode)
         left_out = problems(statement_files, records, current.layouts).where("problem IN ('unknown_layout', 'drift')")
         loads["left_out"] = os.path.join(out_dir, "left_out")
         bld.write_table(left_out, loads["left_out"], mode=mode)

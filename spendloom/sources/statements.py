@@ -36,16 +36,16 @@ RECORD = rf'(?=[^\r\n]){CELL}(?:,{CELL})*+'
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def read_statement_folder(spark, folder: str) -> DataFrame:
+def read_statement_folder(spark, folder: str, names: str = "*") -> DataFrame:
     """The statements folder as a table: path, modified_at, size_bytes, content (UTF-8 text).
 
-    Every file below ``folder`` (any depth, any extension) is one row; the
-    parsing jobs decide which are statements.  A statement that isn't UTF-8
-    stops the job; in other files, such as PDFs, bad bytes are replaced.  Reading is split across tasks
-    by file, like any file source.
+    Every file below ``folder`` (any depth) whose name matches the glob pattern
+    ``names`` is one row; the parsing jobs decide which are statements.  A
+    statement that isn't UTF-8 stops the job; in other files, such as PDFs, bad
+    bytes are replaced.  Reading is split across tasks by file, like any file source.
     """
     text = F.col("content").cast("string")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(folder)
     return files.select(
         F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
         F.col("modificationTime").alias("modified_at"),
@@ -54,6 +54,12 @@ def read_statement_folder(spark, folder: str) -> DataFrame:
     )
 
 
+def account_exports(spark, folder: str) -> DataFrame:
+    """The statements of a folder that holds one folder for each account; all other files are never read."""
+    depth = F.size(F.split(F.lit(folder.rstrip("/").removeprefix("file:")), "/")) + 2
+    return read_statement_folder(spark, folder, "*.[cC][sS][vV]").where(F.size(F.split("path", "/")) == depth)
+
+
 def discover_files(statement_files: DataFrame) -> DataFrame:
     """Statement files (``.csv`` in any case) with the account taken from the parent folder."""
     return with_account(statement_files).drop("content")
