@@ -9,7 +9,8 @@ windows make up 80 % of all windows of both.
 A group of texts with the same sketch is not compared pair by pair.  All are
 compared with its pivot, the text that shares most sketches with others, and
 those that match are linked through it.  Only texts that stay apart from the
-pivot are then held against the rest of their group.
+pivot are then held against the rest of their group, each pair in one of the
+groups that it shares.
 
 Before any texts are fetched, a pair must pass a bound on its bits: each window
 flips one of BITS bits, so windows in both texts cancel out, and the bits in
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.chunks import runs
 from spendloom.llm.shingles import FACTOR, aligned, labelled, mixed, windows, word_hashes
-from spendloom.llm.written import written
+from spendloom.llm.written import join_frequent, written
 from spendloom.operators.components import connected_components
 from spendloom.tables import read_table
 
@@ -113,15 +114,18 @@ def linked(signed: DataFrame, docs: DataFrame) -> DataFrame:
     links = aligned_pairs(written(pairs.select("a", "b").distinct(), "pivot-pairs"), docs)
     components = components_of(links)
 
-    larger = written(groups.where("size > 2 and doc_id <> pivot").join(signed.drop("sketches"), "doc_id"), "larger-groups")
+    larger = written(groups.where("size > 2 and doc_id <> pivot").join(signed, "doc_id"), "larger-groups")
     for share in SHARES:
         named = lambda name: components.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
         placed = larger.join(named("doc_id"), "doc_id", "left").join(named("pivot"), "pivot", "left")
         placed = written(placed.withColumns({"component": F.coalesce("doc_id_component", "doc_id"), "main": F.coalesce("pivot_component", "pivot")}), "placed-groups")
-        side = lambda rows, name: rows.select("sketch", "main", F.col("component").alias(f"component_{name}"), *columns_as(name))
+        side = lambda rows, name: rows.select(
+            "sketch", "main", F.col("component").alias(f"component_{name}"), F.col("sketches").alias(f"sketches_{name}"), *columns_as(name)
+        )
+        here = F.array_min(F.array_intersect("sketches_a", "sketches_b")) == F.col("sketch")
         apart = side(placed.where("component <> main"), "a")
         others = side(placed.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0), "b").drop("main")
-        across = apart.join(others, "sketch").where("component_a <> component_b").where(may_match("a", "b"))
+        across = apart.join(others, "sketch").where("component_a <> component_b").where(may_match("a", "b")).where(here)
         if share == 1:  # each pair of texts that are both apart once
             across = across.where("component_b = main or a < b")
         across = written(across.select("a", "b").distinct(), "pairs-across")
@@ -145,9 +149,9 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     kind: its class is that of its equal texts, or null.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digests = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = written(digests.join(first, "digest").select("doc_id", "first"), "text-copies")
+    digests = written(docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest")), "text-digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copies = written(join_frequent(digests, first, "digest").select("doc_id", "first"), "text-copies")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
