@@ -582,7 +582,7 @@ def household_budget_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = ledger_build(spark, tables_dir)
-    return an.category_suggest(b.fact, b.uncategorized_todo)
+    return an.category_suggest(b.fact, b.uncategorized_todo, b.ledger.categories)
 
 
 # --- streaming --------------------------------------------------------------------------------

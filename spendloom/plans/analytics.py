@@ -381,6 +381,7 @@ def spend_quantiles_approx(fact: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def rule_suggestions(todo: DataFrame) -> DataFrame:
+    """A rule for each to-do description.  The merchant's words start with a capital, unless they start with a sign or digit."""
     return todo.where(F.col("clean_description").isNotNull()).select(
         "clean_description",
         F.concat(F.col("clean_description"), F.lit("%")).alias("pattern"),
@@ -681,10 +682,12 @@ def todo_documents(fact: DataFrame, todo: DataFrame) -> DataFrame:
     )
 
 
-def category_suggest(fact: DataFrame, todo: DataFrame) -> DataFrame:
+def category_suggest(fact: DataFrame, todo: DataFrame, categories: DataFrame) -> DataFrame:
+    """A category of ``categories`` for every to-do description, learnt from what the rules decide."""
     from spendloom.operators.classify import predict, train
 
-    weights, constants = train(category_training_rows(fact))
+    known = categories.where("category <> 'Uncategorized'").select("category")
+    weights, constants = train(category_training_rows(fact.join(known, "category", "left_semi")))
     guess = predict(todo_documents(fact, todo), weights, constants)
     return guess.select(
         F.col("doc_id").alias("clean_description"), F.col("label").alias("suggested"), "confidence"

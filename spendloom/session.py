@@ -19,14 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName("spendloom")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.ui.enabled", "false")
-    )
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Without ``master``, ``spark-submit`` decides where the session runs; outside
+    of it, all cores of this machine do.
+    """
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    builder = SparkSession.builder.appName("spendloom").config("spark.ui.enabled", "false")
+    if master or not submitted:
+        builder = builder.master(master or "local[*]")
+    if shuffle_partitions or not submitted:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -42,3 +42,13 @@ def test_binary_files_are_skipped_and_flagged(spark):
                      ("/x/fixtures/big.csv", "oversized")]
     empty = spark.createDataFrame([], "txn_hash string, memo string")
     assert pv.scan_cards(pv.scan_texts(files, empty, empty.withColumnRenamed("memo", "extended_details"))).count() == 0
+
+
+def test_report_counts_findings_by_source_and_kind(spark):
+    files = listing(spark, [("/s/a.txt", "4111111111111111\n4111111111111111 bob@test.invalid"), ("/s/b.pdf", "clean"), ("/s/c.csv", "clean")])  # made up
+    memos = spark.createDataFrame([("h1", "for eve@test.invalid, ann@test.invalid")], "txn_hash string, memo string")
+    found = pv.scan_texts(files, memos, spark.createDataFrame([], "txn_hash string, extended_details string"))
+    report = pv.scan_report(pv.scan_cards(found), pv.scan_emails(found), pv.scan_paths(files))
+    assert sorted(map(tuple, report.collect())) == [
+        ("/s/a.txt", "card", 2), ("/s/a.txt", "email", 1), ("/s/b.pdf", "blocked_extension", 1), ("raw_card.memo:h1", "email", 2),
+    ]
