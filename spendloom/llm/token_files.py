@@ -30,6 +30,7 @@ from spendloom.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+KEPT_CHUNKS = 150_000  # a worker keeps the ids of so many chunks
 BITS = 22  # frequencies add up to 2 ** BITS
 LANES = 2048
 CHECKPOINT_STEPS = 256
@@ -112,8 +113,8 @@ BLOCK = "part int, number int, first long, doc_ids array<long>, sizes array<long
 CODED = f"{BLOCK}, n long, words binary, states binary, checkpoints array<struct<step:int,word:long,states:binary>>, crc32 long"
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Blocks of whole documents' ids (``ids``: little-endian, unsigned, 32 bits), in ascending order of doc_id."""
+def tokenized(docs: DataFrame, tokenizer_file: str, dtype: str, end_id: int) -> DataFrame:
+    """(doc_id, ids) of every text, encoded where it is read.  ids: little-endian, unsigned, of type ``dtype``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -122,28 +123,46 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True  # their names in a text are text
-        by_chunk = ChunkEncoder(lambda new: [x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-        part, number, first, held, doc_ids, sizes = TaskContext.get().partitionId(), 0, 0, [], [], []
-
-        def block() -> pd.DataFrame:
-            ids = np.concatenate(held).astype("<u4")
-            return pd.DataFrame({"part": part, "number": number, "first": first, "doc_ids": [doc_ids], "sizes": [sizes], "ids": [ids.tobytes()]})
-
+        by_chunk = ChunkEncoder(lambda new: [x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)], keep=KEPT_CHUNKS)
         for batch in batches:
             for start, texts in runs(batch["text"]):
                 ids, n = by_chunk(texts)
-                held.append(np.insert(ids, np.cumsum(n), end_id))
-                doc_ids += batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).iloc[start : start + len(texts)].tolist()
-                sizes += (n + 1).tolist()
-                if sum(map(len, held)) >= BLOCK_IDS:
+                ends = np.cumsum(n)
+                own = np.split(np.insert(ids, ends, end_id).astype(dtype), (ends + np.arange(1, len(n) + 1))[:-1])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[start : start + len(texts)].to_numpy(), "ids": [x.tobytes() for x in own]})
+
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+
+
+def width(tokenizer: str, end_id: int) -> str:
+    """The smallest of two integer types that holds every id of a tokenizer (its file's text)."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id) < 1 << 16 else "<u4"
+
+
+def packed(tokens: DataFrame, dtype: str) -> DataFrame:
+    """Blocks of whole documents' ids (``ids`` of ``dtype``), in ascending order of doc_id."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, number, first, total = TaskContext.get().partitionId(), 0, 0, 0
+        held, doc_ids, sizes = [], [], []
+        block = lambda: pd.DataFrame({"part": part, "number": number, "first": first, "doc_ids": [doc_ids], "sizes": [sizes], "ids": [b"".join(held)]})
+        size = np.dtype(dtype).itemsize
+        for batch in batches:
+            for doc_id, ids in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["ids"]):
+                held.append(ids)
+                doc_ids.append(doc_id)
+                sizes.append(len(ids) // size)
+                total += sizes[-1]
+                if total >= BLOCK_IDS:
                     yield block()
-                    number, first = number + 1, first + sum(sizes)
+                    number, first, total = number + 1, first + total, 0
                     held, doc_ids, sizes = [], [], []
         if held:
             yield block()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInPandas(encode, f"{BLOCK}, ids binary")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return ordered.mapInPandas(pack, f"{BLOCK}, ids binary")
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> None:
@@ -153,13 +172,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     rows are all written.
     """
     spark = docs.sparkSession
-    blocks = written(tokenized(docs, tokenizer_file, end_id), "token-blocks")
+    with open(tokenizer_file, encoding="utf-8") as f:
+        dtype = width(f.read(), end_id)
+    blocks = written(packed(written(tokenized(docs, tokenizer_file, dtype, end_id), "token-ids"), dtype), "token-blocks")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for data in batch["ids"]:
-                own = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(data, dtype), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
@@ -175,7 +196,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         coder = Coder(shared.value)
         for batch in batches:
             for i, data in enumerate(batch["ids"]):
-                coded = coder.encode(np.frombuffer(data, "<u4").astype(np.int64))
+                coded = coder.encode(np.frombuffer(data, dtype).astype(np.int64))
                 yield batch.iloc[i : i + 1].drop(columns="ids").assign(**{k: [v] for k, v in coded.items()})
 
     blocks.mapInPandas(code, CODED).write.parquet(os.path.join(folder, "blocks"))
