@@ -17,7 +17,7 @@ from itertools import product
 from re import _constants as op
 from re import _parser
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.written import written
@@ -101,47 +101,60 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
-def matches(text: Column, rule: Rule, number: int) -> Column:
-    """Array of (start, rule number, end) of a rule's matches, leftmost first.
+def lengths(text: Column, rule: Rule, number: int) -> Column:
+    """Array of (rule number, place, lengths) of a rule's matches, leftmost first: of the text since the previous one, the match, and its value.
 
-    The pieces between matches come from splitting the text by the same
-    expression, so the running length of pieces and matches gives the offsets.
+    The pieces between matches come from splitting the text by the same expression.
     """
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("before"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("before"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("whole"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
-    spans = F.array().cast("array<struct<start:int,rule:int,end:int>>")
+    hits = F.transform(found, lambda hit, at: F.struct(F.lit(number).alias("rule"), at.alias("place"), hit["before"].alias("before"), hit["whole"].alias("whole"), hit["value"].alias("value")))
+    return F.when(F.regexp_like(text, pattern), hits)
 
-    def step(state: Column, hit: Column) -> Column:
-        start = state["at"] + F.length(hit["before"])
-        end = start + F.length(hit["whole"])
-        own = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
-        good = F.length(hit["value"]) >= rule.least  # null for the last piece, which no match follows
-        return F.struct(F.coalesce(end, state["at"]).alias("at"), F.when(good, F.concat(state["spans"], F.array(own))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), spans.alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(spans)
+def row_key() -> Column:
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")])
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``secrets``: an array of (start, rule, end), by start, then by the rule's place in ``rules``.
+def spans_of(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(_key, _spans) of the rows with secrets, by ``row_key``.
 
-    A null text counts as empty.  Rows stay as they are; equal rows are found alike.
+    Offsets are running sums over the matches of a text, each a row of its own, so
+    the time grows with their number, also where one text holds very many.
     """
-    key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")])
-    text = F.coalesce("text", F.lit(""))
-    indexed = written(candidates(docs.select(key.alias("key"), text.alias("text")), rules), "secret-candidates")
-    joined = docs.withColumn("_key", key).join(indexed.select(F.col("key").alias("_key"), F.col("kinds").alias("_kinds")), "_key", "left")
+    docs = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    indexed = written(candidates(docs, rules), "secret-candidates")
+    joined = docs.join(indexed, "key", "left")
+    none = F.array().cast("array<struct<rule:int,place:int,before:int,whole:int,value:int>>")
     found = []
     for number, rule in enumerate(rules):
-        spans = matches(text, rule, number)
-        if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains("_kinds", rule.kind), spans).otherwise(F.array().cast("array<struct<start:int,rule:int,end:int>>"))
-        found.append(spans)
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_key", "_kinds")
+        hits = lengths(F.col("text"), rule, number)
+        found.append(F.coalesce(F.when(F.array_contains("kinds", rule.kind), hits) if trigram_query(rule.pattern) else hits, none))
+    each = joined.select("key", F.inline(F.concat(*found))).where("whole is not null")  # no match follows the last piece
+    each = each.repartition("key").dropDuplicates(["key", "rule", "place"])  # of repeated rows
+    end = F.sum(F.col("before") + F.col("whole")).over(Window.partitionBy("key", "rule").orderBy("place")).cast("int")
+    least = F.get(F.array(*[F.lit(r.least) for r in rules]), F.col("rule"))
+    placed = each.withColumn("end", end).where(F.col("value") >= least).withColumn("start", F.col("end") - F.col("whole"))
+    earlier = Window.partitionBy("key").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    spans = F.array_sort(F.collect_list(F.struct("start", "rule", "end", "covered")))
+    return written(placed.groupBy(F.col("key").alias("_key")).agg(spans.alias("_spans")), "secret-spans")
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with a column ``secrets``: an array of (start, rule, end, covered), by start, then by the rule's place in ``rules``.
+
+    ``covered`` is where the secrets before this one end.  A null text counts as
+    empty.  Rows stay as they are; equal rows are found alike.  A column
+    ``secrets`` of ``docs`` is replaced.
+    """
+    spans = F.coalesce("_spans", F.array().cast("array<struct<start:int,rule:int,end:int,covered:int>>"))
+    found = docs.withColumn("_key", row_key()).join(spans_of(docs, rules), "_key", "left")
+    return found.withColumn("secrets", spans).drop("_key", "_spans")
 
 
 def listed(spans: Column, rules: tuple[Rule, ...]) -> Column:
@@ -151,16 +164,22 @@ def listed(spans: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping secrets become one mask."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping secrets become one mask.
+
+    Null texts stay null, and all other columns stay as they are.  Pieces are cut
+    from four bytes a character, where any place is found at once.
+    """
+    order = F.lit(bytearray(b"\0\0\xfe\xff"))  # says that the greatest byte comes first
+    cut = lambda wide, start, size: F.decode(F.concat(order, F.substring(wide, start * 4 + 1, size * 4)), "UTF-32")
 
-    def step(state: Column, s: Column) -> Column:
-        piece = F.concat(F.substring("text", state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], F.when(s["start"] >= state["at"], piece).otherwise("")).alias("out"))
+    def joined(wide: Column) -> Column:
+        piece = lambda s: F.when(s["start"] >= s["covered"], F.concat(cut(wide, s["covered"], s["start"] - s["covered"]), F.lit(mask))).otherwise("")
+        end = F.array_max(F.transform("_spans", lambda s: s["end"]))
+        return F.concat(F.array_join(F.transform("_spans", piece), ""), cut(wide, end, F.length("text")))
 
-    rest = lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
-    return find_secrets(docs, rules).withColumn("text", masked).drop("secrets")
+    masked = F.get(F.transform(F.array(F.encode("text", "UTF-32")), joined), F.lit(0))  # encoded once for all pieces
+    found = docs.withColumn("_key", row_key()).join(spans_of(docs, rules), "_key", "left")
+    return found.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text"))).drop("_key", "_spans")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
