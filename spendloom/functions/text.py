@@ -16,6 +16,7 @@ SPACE_RUN = "[ \t\r\n\f]+"
 # Unicode white space trimmed from CSV cells and header names (the same class in every engine).
 WHITE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 TRIM_WHITE = f"^{WHITE}+|{WHITE}+$"
+KEY_LETTERS = 3  # fixed letters by which texts find LIKE patterns
 
 
 def clean_description(description: Column) -> Column:
@@ -41,14 +42,32 @@ def like_ignore_case(text: Column, pattern: Column) -> Column:
     return F.ilike(text, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))
 
 
-def like_key(text: Column) -> Column:
-    """First character, lower-cased: the bucket a LIKE pattern or text falls in.
+def _runs(text: Column) -> Column:
+    """Every KEY_LETTERS letters in a row; all of a shorter text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - KEY_LETTERS + 1, F.lit(1)))
+    return F.transform(starts, lambda at: text.substr(at, F.lit(KEY_LETTERS)))
 
-    A pattern whose first character is a wildcard gets the empty key, which
-    every text also carries, so bucketing never loses a match.
+
+def like_key(pattern: Column) -> Column:
+    """The key under which texts find a LIKE pattern: some of its fixed letters, lower-cased.
+
+    These are KEY_LETTERS letters without a wildcard, from anywhere in the pattern.
+    They are chosen by hash, so that patterns with a common word spread over
+    their other letters.  A pattern without such a run has its first letter as
+    key, or the empty key if it starts with a wildcard.
     """
-    first = F.substring(F.lower(text), 1, 1)
-    return F.when(first.isin("%", "_"), F.lit("")).otherwise(first)
+    low = F.lower(pattern)
+    fixed = F.filter(F.split(low, "[%_]"), lambda part: F.length(part) >= KEY_LETTERS)
+    runs = F.flatten(F.transform(fixed, _runs))
+    chosen = F.array_min(F.transform(runs, lambda run: F.struct(F.xxhash64(run).alias("hash"), run.alias("run"))))["run"]
+    first = F.substring(low, 1, 1)
+    return F.coalesce(chosen, F.when(first.isin("%", "_"), F.lit("")).otherwise(first))
+
+
+def like_keys(text: Column) -> Column:
+    """The keys (see ``like_key``) of all patterns that can match a text, each once."""
+    low = F.lower(text)
+    return F.array_distinct(F.concat(_runs(low), F.array(F.substring(low, 1, 1), F.lit(""))))
 
 
 def trim_white(text: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators import privacy as pv
+from spendloom.operators import refunds as rf
 from spendloom.plans import analytics as an
 from spendloom.plans import balances as bal
 from spendloom.plans import categorize as cat
@@ -262,6 +263,15 @@ def rule_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.rule_preview(ledger_build(spark, tables_dir).fact, read_table(spark, tables_dir, "rule_drafts"))
 
 
+def rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    build = ledger_build(spark, tables_dir)
+    return rl.rule_audit(build.fact, build.ledger.merchant_rules)
+
+
+def refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rf.refund_matches(ledger_build(spark, tables_dir).fact)
+
+
 # --- data tests -----------------------------------------------------------------------------
 
 def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

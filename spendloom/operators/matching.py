@@ -5,9 +5,9 @@ keep it cheap at scale:
 
 * the caller matches *distinct* texts only (a few thousand descriptions stand
   for billions of rows) and joins the winners back on the text;
-* each pattern is bucketed by its first literal character and each text is
-  sent to its own first character's bucket and to the wildcard bucket, so the
-  join is an equi-join plus a residual LIKE, not a nested loop;
+* each pattern is keyed by three of its fixed letters, wherever they stand, and
+  each text looks up all its own runs of three, so the join is an equi-join plus
+  a residual LIKE, also for patterns that start with a wildcard;
 * the pattern side is broadcast when the planner's size estimate for it is
   below ``spark.sql.autoBroadcastJoinThreshold`` (rule tables are small);
   above it the join is shuffled like any equi-join (AQE splits hot buckets).
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.text import like_ignore_case, like_key
+from spendloom.functions.text import like_ignore_case, like_key, like_keys
 
 
 
@@ -44,7 +44,7 @@ def best_like_match(
         texts.select(*keys)
         .where(F.col(text_col).isNotNull())
         .distinct()
-        .withColumn("_bucket", F.explode(F.array_distinct(F.array(like_key(F.col(text_col)), F.lit("")))))
+        .withColumn("_bucket", F.explode(like_keys(F.col(text_col))))
     )
     pat = patterns.select(
         *[F.col(c).alias(f"_p_{c}") for c in on],

@@ -6,7 +6,7 @@ import pytest
 from builders import ledger
 from pyspark.sql import functions as F
 
-from spendloom.functions.text import clean_description
+from spendloom.functions.text import clean_description, like_ignore_case, like_key, like_keys
 from spendloom.plans import categorize as cat
 from spendloom.plans import staging
 
@@ -81,3 +81,12 @@ def test_rows_in_equal_rows_out(spark, tiny_dir):
 
     assert jobs.categorize(spark, tiny_dir).count() == jobs.union_accounts(spark, tiny_dir).count()
     assert jobs.fact_transactions(spark, tiny_dir).count() == jobs.union_accounts(spark, tiny_dir).count()
+
+
+def test_every_matching_pattern_shares_a_key_with_its_text(spark):
+    texts = ["CAFÉ LUNA", "cafe", "AB", "a", "", "100% JUICE", "A_B C", "İSTANBUL", "STRASSE \\ 7", "ΟΔΟΣ"]
+    patterns = ["%LUNA", "café%", "%a%", "a_", "A%", "_", "%", "", "%juice", "100%", "%0%_J%", "a_b%", "i%", "İST%", "%\\%", "%SSE \\%", "%οδος", "___", "%zzz%"]
+    pairs = spark.createDataFrame([(t, p) for t in texts for p in patterns], "t string, p string")
+    got = pairs.select("t", "p", like_ignore_case(F.col("t"), F.col("p")).alias("hit"), F.array_contains(like_keys(F.col("t")), like_key(F.col("p"))).alias("met")).collect()
+    assert sum(r.hit for r in got) > 30 and not [r for r in got if r.hit and not r.met]
+    assert not [r for r in got if r.p == "%zzz%" and r.met]

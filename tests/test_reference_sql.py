@@ -52,6 +52,7 @@ CASES = [
     (jobs.account_coverage, analytics.ACCOUNT_COVERAGE_SQL),
     (jobs.rule_conflicts, rules.RULE_CONFLICTS_SQL),
     (jobs.rules_cleaned, rules.RULES_CLEANED_SQL),
+    (jobs.rule_audit, rules.RULE_AUDIT_SQL),
     (jobs.dq_not_null, quality.DQ_NOT_NULL_SQL),
     (jobs.dq_unique, quality.DQ_UNIQUE_SQL),
     (jobs.dq_relationships, quality.DQ_RELATIONSHIPS_SQL),

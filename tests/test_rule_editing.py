@@ -34,3 +34,18 @@ def test_suggested_merchants_keep_their_signs(spark):
     assert sorted(map(tuple, an.rule_suggestions(todo).collect())) == [
         ("RIDELY *TRIP", "RIDELY *TRIP%", "Ridely *trip", "Rideshare", 1), ("ÉCLAIR 7TH ST", "ÉCLAIR 7TH ST%", "Éclair 7th St", None, 2),
     ]
+
+
+def test_audit_tells_used_from_shadowed_and_unused_rules(spark):
+    texts = ["CAFE LUNA", "CAFE LUNA", "CAFE SOL", "MARKET", "OTHER"]
+    card = [dict(account_key="c1", transaction_date="01/02/2025", description=t, amount="-2.00", txn_hash=f"h{i}") for i, t in enumerate(texts)]
+    rules = [("%LUNA", "Luna", "Coffee", 1), ("%cafe%", "Cafe", "Dining", 2), ("CAFE S_L", "Sol", "Dining", 3), ("PUB%", "Pub", "Dining", 1), ("%", "Any", "Shopping", 9)]
+    lg = ledger(spark, card=card, rules=rules)
+    got = {r.pattern: tuple(r)[1:] for r in rl.rule_audit(Build(spark, lg).fact, lg.merchant_rules).collect()}
+    assert got == {
+        "%LUNA": (2, 2, Decimal("4.00"), None, "used"),
+        "%cafe%": (3, 1, Decimal("2.00"), "%LUNA", "used"),
+        "CAFE S_L": (1, 0, Decimal("0.00"), "%cafe%", "shadowed"),
+        "PUB%": (0, 0, Decimal("0.00"), None, "unused"),
+        "%": (5, 2, Decimal("4.00"), "%LUNA", "used"),
+    }
