@@ -89,3 +89,17 @@ def test_linear_pairing_equals_candidate_pairing(spark):
         rounds_candidates = tr.pair_rounds(tr.transfer_candidates(rows))
         assert rounds_direct.exceptAll(rounds_candidates).count() == 0
         assert rounds_candidates.exceptAll(rounds_direct).count() == 0
+
+
+def test_repeated_pairing_takes_one_pass_and_goes_on_where_a_date_is_busier(spark):
+    """Many equal payments on one day are as many rounds, but not as many passes over the rows."""
+    d = dt.date(2025, 3, 1)
+    rows = [(f"{side}{n:03d}", f"{side}{n % 50}", d, amount) for n in range(60) for side, amount in (("o", -500), ("i", 500))]
+    jobs_before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    pairs = tr.pair_transfer_rounds(frame(spark, rows))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - jobs_before < 20
+    assert {tuple(r) for r in pairs.collect()} == {(f"o{n:03d}", f"i{n:03d}", n + 1) for n in range(60)}
+    for seed in (3, 4):
+        rows = random_transfers(spark, seed, 300)
+        whole, in_parts = tr.pair_transfer_rounds(rows), tr.pair_transfer_rounds(rows, at_once=2)
+        assert sorted(whole.collect()) == sorted(in_parts.collect())
