@@ -5,8 +5,9 @@ smallest label among itself and its neighbours, and then the label that the
 node named by this label has.  The jump doubles the distance that a label
 covers, so a long chain needs few rounds.  A round is two joins and a grouped
 ``min`` (map-side combined, so a huge component does not gather in one task).
-Labels are checkpointed, which keeps the plan flat, and the rounds go on until
-no label changes.
+Labels are written and read again in each round, and the rounds go on until no
+label changes.  A checkpoint would keep what the planner derived about the
+columns, which triples with every round and fills the driver's memory.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.session import shared_dir
+from spendloom.session import new_run_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes: (id); edges: (src, dst).  Returns (id, component) with component = smallest id reached."""
-    shared_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
+    both = _written(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = _written(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
     changed = True
     while changed:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
@@ -32,10 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
         ahead = labels.select(F.col("id").alias("label"), F.col("label").alias("ahead"))
-        updated = (
-            spread.join(ahead, "label", "left")
-            .select("id", F.least("label", F.coalesce("ahead", "label")).alias("label"), "old")
-            .checkpoint()
+        updated = _written(
+            spread.join(ahead, "label", "left").select("id", F.least("label", F.coalesce("ahead", "label")).alias("label"), "old")
         )
         changed = not updated.where(F.col("label") != F.col("old")).isEmpty()
         labels = updated.select("id", "label")

@@ -35,3 +35,12 @@ def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(150)
     got = connected_components(nodes, spark.range(149).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
     assert got.where("component = 0").count() == 150
+
+
+def test_components_leave_no_derived_constraints_to_the_planner(spark):
+    """What the planner knows about the labels must not grow from round to round."""
+    links = spark.createDataFrame([(f"a{k:03d}", f"a{k + 1:03d}") for k in range(40)], "src string, dst string")
+    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).where("id is not null")
+    found = connected_components(nodes, links)
+    assert {r.component for r in found.collect()} == {"a000"}
+    assert found._jdf.queryExecution().optimizedPlan().constraints().size() == 0
