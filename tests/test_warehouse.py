@@ -13,6 +13,8 @@ from spendloom import jobs
 from spendloom.plans import history as hist
 from spendloom.plans import incremental, publish as pub
 from spendloom.plans.accounts import completed_accounts, with_all_accounts
+from spendloom.plans.build import Build
+from spendloom.plans.ingest import ingest_statements
 from spendloom.plans.rules import judged_drafts, saved_rules
 from spendloom.plans.warehouse import WAREHOUSE_CONF, PublishConflict, Warehouse
 from spendloom.session import new_run_dir
@@ -83,6 +85,26 @@ def test_a_load_writes_only_its_own_changes(spark, warehouse):
     assert sorted(whole.build.fact.select(same).collect()) == sorted(warehouse.read("fact_transactions").select(same).collect())
 
 
+def test_categorised_rows_of_several_loads_are_read_without_a_shuffle(spark, warehouse):
+    given = clean_ledger(spark)
+    texts = [HEADER + "\n" + purchase(f"0{month}/03/2025", "MARKET TWO") for month in (2, 3)]
+    files = listing(spark, [(f"/s/k1/{i}.csv", text) for i, text in enumerate(texts)])
+    for i in range(2):
+        assert incremental.incremental_refresh(spark, warehouse, given, files.where(f"path = '/s/k1/{i}.csv'")).published
+    rows = warehouse.read("categorized")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    whole = pub.refresh(spark, Warehouse(spark, new_run_dir(spark, "warehouse-test")), given, files).build.categorized_full
+    same = [c for c in whole.columns if c != "extracted_at"]
+    assert rows.columns == whole.columns and sorted(rows.select(same).collect(), key=str) == sorted(whole.select(same).collect(), key=str)
+
+
+def test_loads_are_merged_once_for_all_models(spark):
+    files = listing(spark, [("/s/k1/feb.csv", HEADER + "\n" + purchase("02/03/2025", "MARKET TWO"))])
+    build = Build(spark, ingest_statements(spark, files, clean_ledger(spark)).ledger)
+    assert build.fact.count() == build.canonical.count() > 1
+    assert "Exchange" not in build.cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_accounts_and_rules_last(spark, tiny_dir, lasting):
     given = jobs.ledger(spark, tiny_dir)
     proposed = jobs.register_accounts(spark, tiny_dir)
