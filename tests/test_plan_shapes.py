@@ -35,3 +35,18 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = plan_of(marts.monthly_spend(fact))
     read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0] if "ReadSchema: " in plan else plan
     assert "raw_description" not in read_schema
+
+
+def test_only_transfers_are_shuffled_to_their_matches(spark, tiny_dir):
+    b = jobs.ledger_build(spark, tiny_dir)
+    given = b.categorized_full, b.transfer_pairs, b.ledger.accounts, b.ledger.categories
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)  # as if there were very many matches
+    try:
+        large = fct.fact_transactions(*given, limit=0)
+        plan = large._jdf.queryExecution().optimizedPlan().toString()
+        joined = plan[plan.index("Join LeftOuter, (txn_id") :]
+        assert "SortMergeJoin [txn_id" in plan_of(large) and "= Transfer)" in joined.split("Relation")[0]
+    finally:
+        spark.conf.unset(threshold)
+    assert sorted(large.collect(), key=str) == sorted(fct.fact_transactions(*given).collect(), key=str)
