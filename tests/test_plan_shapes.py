@@ -6,7 +6,7 @@ from spendloom import jobs
 from spendloom.operators import transfers as tr
 from spendloom.plans import categorize as cat
 from spendloom.plans import fact as fct
-from spendloom.plans import marts, staging
+from spendloom.plans import marts, quality, staging
 
 
 def plan_of(df) -> str:
@@ -50,3 +50,9 @@ def test_only_transfers_are_shuffled_to_their_matches(spark, tiny_dir):
     finally:
         spark.conf.unset(threshold)
     assert sorted(large.collect(), key=str) == sorted(fct.fact_transactions(*given).collect(), key=str)
+
+
+def test_data_tests_shuffle_digests_of_long_values(spark, tiny_dir):
+    b = jobs.ledger_build(spark, tiny_dir)
+    plan = quality.dq_summary(b.models(), b.fact)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(md5(" in plan
