@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from spendloom import jobs
 from spendloom.operators import transfers as tr
 from spendloom.plans import categorize as cat
 from spendloom.plans import fact as fct
-from spendloom.plans import marts, quality, staging
+from spendloom.plans import ingest, marts, quality, staging
+from spendloom.plans.build import Build
 
 
 def plan_of(df) -> str:
@@ -56,3 +59,17 @@ def test_data_tests_shuffle_digests_of_long_values(spark, tiny_dir):
     b = jobs.ledger_build(spark, tiny_dir)
     plan = quality.dq_summary(b.models(), b.fact)._jdf.queryExecution().optimizedPlan().toString()
     assert "unhex(md5(" in plan
+
+
+def test_files_are_numbered_for_their_own_layout_only(spark, tiny_dir):
+    rows = ingest.incoming_raw(jobs.statement_files(spark, tiny_dir), "amex", dt.datetime(2025, 1, 1))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    window = plan.index("Window [")
+    assert "= amex)" in plan[window:] and "= amex)" not in plan[:window]
+
+
+def test_merged_rows_are_counted_without_merging_again(spark, tiny_dir):
+    loaded = ingest.ingest_statements(spark, jobs.statement_files(spark, tiny_dir), jobs.ledger(spark, tiny_dir), strict=False).ledger
+    build = Build(spark, loaded)
+    assert build.raw_counts() == {name: loaded.table(name).count() for name in loaded.raw_tables}
+    assert "Exchange" not in plan_of(build.staged)
