@@ -25,6 +25,8 @@ from spendloom.tables import read_table
 # The split pattern of the vocabulary: contractions, words, numbers, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+KEPT_PAIRS = 300_000  # pairs of tokens whose merging a task remembers
+KEPT_CHUNKS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +42,10 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.reach: dict[bytes, int] = {}  # size of the longest token that ends in some three bytes
+        for token in sorted(ranks, key=len):
+            if len(token) > 2:
+                self.reach[token[-3:]] = len(token)
         self.apart: dict[tuple[int, int], bool] = {}
 
     def stays_apart(self, left: int, right: int) -> bool:
@@ -58,17 +64,25 @@ class PrefixEncoder:
                 result = False
                 break
             del cuts[at + 1]
+        if len(self.apart) >= KEPT_PAIRS:
+            self.apart.clear()
         self.apart[left, right] = result
         return result
 
     def append(self, data: bytes, last: list[int]) -> list[int]:
         """Complete ``last`` for all of ``data``, of whose first ``len(last)`` bytes it tells."""
+        ranks, reach, known = self.ranks.get, self.reach.get, self.apart.get
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[start:end])
-                if token is not None and (start == 0 or self.stays_apart(last[start - 1], token)):
-                    last.append(token)
-                    break
+            for start in range(max(0, end - reach(data[max(0, end - 3) : end], 2)), end):
+                token = ranks(data[start:end])
+                if token is None:
+                    continue
+                if start:
+                    apart = known((last[start - 1], token))
+                    if not (self.stays_apart(last[start - 1], token) if apart is None else apart):
+                        continue
+                last.append(token)
+                break
         return last
 
     def replace(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -125,7 +139,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
             known.clear()
             return [[i for piece in split.findall(c) for i in piece_ids(piece)] for c in chunks]
 
-        by_chunk = ChunkEncoder(chunk_ids)
+        by_chunk = ChunkEncoder(chunk_ids, keep=KEPT_CHUNKS)
         for batch in batches:
             for start, texts in runs(batch["text"]):
                 ids, sizes = by_chunk(texts)
