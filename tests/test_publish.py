@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from builders import CATEGORIES, ledger, listing
 
+from spendloom import jobs
 from spendloom.plans import publish as pub
 from spendloom.plans.incremental import incremental_refresh
 from spendloom.plans.warehouse import Warehouse
@@ -68,8 +70,20 @@ def test_error_test_blocks_publish(spark):
     assert statuses["relationships:fact_transactions.account_key"] == "error"
 
 
+def test_a_blocked_rule_change_returns_old_rows_without_their_fact_table(spark, tmp_path, tiny_dir):
+    for name in os.listdir(tiny_dir):
+        if name != "accounts.parquet":
+            os.symlink(os.path.join(tiny_dir, name), tmp_path / name)
+    # accounts that transactions refer to are missing, an error that blocks publishing
+    spark.read.parquet(os.path.join(tiny_dir, "accounts.parquet")).limit(1).write.parquet(str(tmp_path / "accounts.parquet"))
+    cols = ["txn_id", "category", "category_source", "merchant_name", "matched_pattern"]
+    kept = jobs.rebuild_after_rule_change(spark, str(tmp_path))
+    build = jobs.ledger_build(spark, str(tmp_path))
+    assert "fact_transactions" not in build.ready
+    assert sorted(kept.collect(), key=str) == sorted(build.fact.select(*cols).collect(), key=str)
+
+
 def test_export_csv_round_trip(spark, tiny_dir):
-    from spendloom import jobs
     from spendloom.plans import analytics as an
 
     rows = an.txn_search(jobs.ledger_build(spark, tiny_dir).fact, search="")
