@@ -83,6 +83,14 @@ def test_a_blocked_rule_change_returns_old_rows_without_their_fact_table(spark,
     assert sorted(kept.collect(), key=str) == sorted(build.fact.select(*cols).collect(), key=str)
 
 
+def test_saving_drafts_compares_with_rows_before_their_fact_table(spark, tiny_dir):
+    jobs.forget_builds()
+    changed = {tuple(r) for r in jobs.save_rule_drafts(spark, tiny_dir).select("txn_id", "old_category", "old_merchant").collect()}
+    build = jobs.ledger_build(spark, tiny_dir)
+    assert "fact_transactions" not in build.ready
+    assert changed and changed <= {tuple(r) for r in build.fact.select("txn_id", "category", "merchant_name").collect()}
+
+
 def test_export_csv_round_trip(spark, tiny_dir):
     from spendloom.plans import analytics as an
 
